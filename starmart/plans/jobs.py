@@ -110,3 +110,318 @@ def conversion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def roas_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     t = lazy_mart(spark, data_dir)
     return R.roas_by_campaign(t["fact_marketing_daily"], t["dim_campaign"])
+
+
+def revenue_rollup_hotel_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = lazy_mart(spark, data_dir)
+    return R.revenue_rollup_hotel_channel(t["fact_bookings"], t["dim_hotel"])
+
+
+def hotel_revenue_mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.hotel_revenue_mom_growth(monthly_revenue_by_hotel(spark, data_dir))
+
+
+# ---- data checks over the built mart -------------------------------------------------
+
+def _built_mart(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, DataFrame]]:
+    target = mart_target(spark, data_dir)
+    B.build_mart(spark, B.read_raw(spark, data_dir), target)
+    return target, B.stored_tables(spark, target)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    target, tables = _built_mart(spark, data_dir)
+    write_table(B.quality_report(tables), target, "quality_report")
+    return read_table(spark, target, "quality_report")
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.gated_build(spark, B.read_raw(spark, data_dir), warehouse_root(spark, input_tag(data_dir), "gated_mart"))
+
+
+def check_not_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.operators.quality import not_null_rows
+
+    _, tables = _built_mart(spark, data_dir)
+    return not_null_rows(tables, B.CHECKS, B.ROW_ID.__getitem__)
+
+
+def check_unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.operators.quality import unique_violation_rows
+
+    _, tables = _built_mart(spark, data_dir)
+    return unique_violation_rows(tables, B.CHECKS)
+
+
+def check_orphan_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.operators.quality import orphan_rows
+
+    _, tables = _built_mart(spark, data_dir)
+    return orphan_rows(tables, B.CHECKS, B.ROW_ID.__getitem__)
+
+
+# ---- booking analytics ---------------------------------------------------------------
+
+def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage_bookings(spark, data_dir)
+
+
+def repeat_guest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.booking_analytics import repeat_guest_rate as run
+
+    return run(_bookings(spark, data_dir), stage_customers(spark, data_dir))
+
+
+def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.booking_analytics import customer_rfm_segments as run
+
+    return run(_bookings(spark, data_dir))
+
+
+def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.booking_analytics import overlapping_stays as run
+
+    return run(_bookings(spark, data_dir))
+
+
+def booking_repair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.booking_analytics import booking_repair_summary as run
+
+    return run(read_input(spark, data_dir, "raw_bookings"))
+
+
+def adr_by_hotel_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.booking_analytics import adr_by_hotel_month as run
+
+    return run(_bookings(spark, data_dir))
+
+
+def cancellation_rate_by_hotel_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.booking_analytics import cancellation_rate_by_hotel_month as run
+
+    return run(_bookings(spark, data_dir))
+
+
+def booking_lead_time_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.booking_analytics import booking_lead_time_by_channel as run
+
+    return run(_bookings(spark, data_dir))
+
+
+def length_of_stay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.booking_analytics import length_of_stay_histogram as run
+
+    return run(_bookings(spark, data_dir))
+
+
+def channel_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.booking_analytics import channel_mix_by_month as run
+
+    return run(_bookings(spark, data_dir))
+
+
+def discount_leakage_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.booking_analytics import discount_leakage_by_source as run
+
+    return run(_bookings(spark, data_dir))
+
+
+def currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.booking_analytics import currency_exposure as run
+
+    return run(read_input(spark, data_dir, "raw_bookings"))
+
+
+def room_nights_by_hotel_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.booking_analytics import room_nights_by_hotel_day as run
+
+    return run(_bookings(spark, data_dir))
+
+
+def infer_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.booking_analytics import infer_exchange_rates as run
+
+    return run(read_input(spark, data_dir, "raw_bookings"))
+
+
+def approx_distinct_guests_by_hotel_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.booking_analytics import approx_distinct_guests_by_hotel_month as run
+
+    return run(_bookings(spark, data_dir))
+
+
+def bookings_fx_asof_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.booking_analytics import bookings_fx_asof_revenue as run
+
+    return run(_bookings(spark, data_dir), read_input(spark, data_dir, "fx_rates"))
+
+
+# ---- guest analytics -----------------------------------------------------------------
+
+def guest_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.guest_analytics import guest_lifetime_value as run
+
+    t = lazy_mart(spark, data_dir)
+    return run(t["dim_customer"], t["fact_bookings"], t["fact_pos_transactions"])
+
+
+def top_guests_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.guest_analytics import top_guests_per_hotel as run
+
+    t = lazy_mart(spark, data_dir)
+    return run(t["dim_customer"], t["dim_hotel"], t["fact_bookings"], t["fact_pos_transactions"])
+
+
+def loyalty_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.guest_analytics import loyalty_tier_distribution as run
+    from starmart.plans.marts import dim_customer
+
+    return run(dim_customer(stage_customers(spark, data_dir), FIXED_RUN_TS))
+
+
+def nationality_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.guest_analytics import nationality_revenue_share as run
+
+    t = lazy_mart(spark, data_dir)
+    return run(t["fact_bookings"], t["dim_customer"])
+
+
+def customer_duplicate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.guest_analytics import customer_duplicate_profiles as run
+
+    return run(stage_customers(spark, data_dir))
+
+
+def invalid_email_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.guest_analytics import invalid_email_customers as run
+
+    return run(stage_customers(spark, data_dir))
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.guest_analytics import customer_identity_clusters as run
+
+    return run(stage_customers(spark, data_dir))
+
+
+def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.guest_analytics import customer_scd2_history as run
+
+    target = warehouse_root(spark, input_tag(data_dir), "history")
+    write_table(run(read_input(spark, data_dir, "customer_snapshots")), target, "customer_history")
+    return read_table(spark, target, "customer_history")
+
+
+# ---- POS analytics -------------------------------------------------------------------
+
+def _pos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage_pos_transactions(spark, data_dir)
+
+
+def fb_spend_during_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.pos_analytics import fb_spend_during_stay as run
+
+    return run(_bookings(spark, data_dir), _pos(spark, data_dir))
+
+
+def fb_attach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.pos_analytics import fb_attach_rate as run
+
+    return run(_bookings(spark, data_dir), _pos(spark, data_dir))
+
+
+def top_items_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.pos_analytics import top_items_by_outlet as run
+
+    return run(_pos(spark, data_dir))
+
+
+def fb_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.pos_analytics import fb_category_pivot as run
+
+    return run(_pos(spark, data_dir))
+
+
+def payment_mix_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.pos_analytics import payment_mix_by_hotel as run
+
+    return run(_pos(spark, data_dir))
+
+
+def staff_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.pos_analytics import staff_sales_rank as run
+
+    return run(_pos(spark, data_dir))
+
+
+def pos_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.pos_analytics import pos_item_pairs as run
+
+    return run(_pos(spark, data_dir))
+
+
+def pos_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.pos_analytics import pos_duplicate_ids as run
+
+    return run(read_input(spark, data_dir, "raw_pos_transactions"))
+
+
+def pos_date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.pos_analytics import pos_date_format_profile as run
+
+    return run(read_input(spark, data_dir, "raw_pos_transactions"))
+
+
+def infer_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.pos_analytics import infer_date_order as run
+
+    return run(read_input(spark, data_dir, "raw_pos_transactions"))
+
+
+def approx_pos_amount_quantiles_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.pos_analytics import approx_pos_amount_quantiles_by_outlet as run
+
+    return run(_pos(spark, data_dir))
+
+
+def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.pos_analytics import approx_top_items as run
+
+    return run(_pos(spark, data_dir))
+
+
+# ---- marketing analytics -------------------------------------------------------------
+
+def _marketing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage_marketing_performance(spark, data_dir)
+
+
+def marketing_funnel_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.marketing_analytics import marketing_funnel_by_platform as run
+
+    return run(_marketing(spark, data_dir))
+
+
+def campaign_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.marketing_analytics import campaign_running_spend as run
+
+    return run(_marketing(spark, data_dir))
+
+
+def marketing_vs_actual_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.marketing_analytics import marketing_vs_actual_bookings as run
+
+    return run(_marketing(spark, data_dir), _bookings(spark, data_dir))
+
+
+def marketing_grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.marketing_analytics import marketing_grain_conflicts as run
+
+    return run(_marketing(spark, data_dir))
+
+
+def hotel_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.booking_analytics import room_nights_by_hotel_day as rooms
+    from starmart.plans.marketing_analytics import hotel_kpi_daily as run
+
+    return run(rooms(_bookings(spark, data_dir)), _pos(spark, data_dir), _marketing(spark, data_dir))

@@ -82,3 +82,30 @@ def roas_by_campaign(fact_marketing: DataFrame, dim_campaign: DataFrame) -> Data
         .select("campaign_name", safe_ratio("revenue", "spend").alias("roas"))
         .orderBy(F.col("roas").desc_nulls_last(), F.col("campaign_name"))
     )
+
+
+def revenue_rollup_hotel_channel(fact_bookings: DataFrame, dim_hotel: DataFrame) -> DataFrame:
+    """Bookings and net revenue per (hotel, channel), per hotel, and in total; ``level``
+    tells a subtotal from a real NULL channel."""
+    joined = fact_bookings.select("hotel_key", "channel", "net_revenue_idr").join(
+        dim_hotel.select("hotel_key", "hotel_name"), "hotel_key"
+    )
+    agg = joined.rollup("hotel_name", "channel").agg(
+        F.grouping_id().alias("__g"), F.count(F.lit(1)).alias("bookings"), exact_sum("net_revenue_idr").alias("net_revenue")
+    )
+    level = F.when(F.col("__g") == 0, F.lit("hotel_channel")).when(F.col("__g") == 1, F.lit("hotel")).otherwise(F.lit("total"))
+    return agg.select(level.alias("level"), "hotel_name", "channel", "bookings", "net_revenue")
+
+
+def hotel_revenue_mom_growth(monthly: DataFrame) -> DataFrame:
+    """Month-over-month growth of net revenue per hotel; the previous month is the calendar
+    month just before, NULL when the report has no row for it."""
+    month_start = F.to_date(F.concat(F.col("year_month"), F.lit("-01")))
+    prev = monthly.select(
+        "hotel_name",
+        F.date_format(F.add_months(month_start, 1), "yyyy-MM").alias("year_month"),
+        F.col("net_revenue").alias("prev_net_revenue"),
+    )
+    joined = monthly.select("hotel_name", "year_month", "net_revenue").join(prev, ["hotel_name", "year_month"], "left")
+    growth = F.try_divide(F.lit(100.0) * (F.col("net_revenue") - F.col("prev_net_revenue")), F.col("prev_net_revenue"))
+    return joined.withColumn("growth_pct", F.when(F.col("prev_net_revenue") != 0, growth))

@@ -68,7 +68,9 @@ def stage_customers(raw: DataFrame) -> DataFrame:
     return staged.withColumn("is_email_valid", email_is_valid("email"))
 
 
-def stage_bookings(raw: DataFrame) -> DataFrame:
+def stage_bookings(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Clean raw bookings; ``extra`` raw columns are carried along as ``raw_<name>``."""
+    carried = [f"raw_{c}" for c in (extra or [])]
     formatted = raw.select(
         trim_text("BookingID").alias("booking_id"),
         trim_text("hotel_name").alias("hotel_name"),
@@ -88,6 +90,7 @@ def stage_bookings(raw: DataFrame) -> DataFrame:
         normalize_boolean("is_loyalty_member").alias("is_loyalty_member"),
         parse_iso_date("created_at").alias("booking_created_at"),
         F.col("TotalRevenue_IDR").alias("total_revenue_raw"),
+        *[F.col(c).alias(f"raw_{c}") for c in (extra or [])],
     )
     gross = gross_revenue(F.col("total_revenue_raw"), F.col("rate_per_night"), F.col("nights"), fx_rate(F.col("currency")))
     with_gross = formatted.withColumn("gross_revenue_idr", gross)
@@ -98,6 +101,7 @@ def stage_bookings(raw: DataFrame) -> DataFrame:
         "nights", "booking_status", "channel", "booking_source", "rate_per_night", "currency",
         "discount_pct", "is_loyalty_member", "booking_created_at", "gross_revenue_idr",
         net_revenue(F.col("gross_revenue_idr"), F.col("discount_pct")).alias("net_revenue_idr"),
+        *carried,
     )
 
 
