@@ -47,14 +47,27 @@ def blank_to_null(c: ColumnLike) -> Column:
     return F.nullif(trim_text(c), F.lit(""))
 
 
+_DELIMITER_CLASS = "(?U)([\\s{d}])".format(d=_class_body(WORD_DELIMITERS))
+
+
 def initcap_words(c: ColumnLike) -> Column:
     """Trim, lower-case, then upper-case the first character of every word.
 
     A word starts at the beginning of the text or after whitespace or one of
     ``WORD_DELIMITERS``, so ``walk-in`` becomes ``Walk-In`` and ``partner.portal``
-    becomes ``Partner.Portal`` (Spark's own ``initcap`` only splits on spaces).
+    becomes ``Partner.Portal`` (Spark's own ``initcap`` only starts words after a space).
     NULL and '' pass through unchanged.
+
+    Implemented with code-generated string functions only: a space is inserted after every
+    delimiter, ``initcap`` capitalises after spaces, and the inserted spaces are removed.
     """
+    spaced = F.regexp_replace(trim_text(c), _DELIMITER_CLASS, "$1 ")
+    return F.regexp_replace(F.initcap(spaced), _DELIMITER_CLASS + " ", "$1")
+
+
+def initcap_words_tokenised(c: ColumnLike) -> Column:
+    """Same result as ``initcap_words``, by splitting into tokens with a higher-order
+    function; kept as an independent statement of the rule for tests."""
     tokens = F.regexp_extract_all(F.lower(trim_text(c)), F.lit(_TOKEN_PATTERN), 0)
     capitalised = F.transform(
         tokens, lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.substring(t, 2, 1 << 30))

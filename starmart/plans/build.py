@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,18 +166,38 @@ def _write_read(spark: SparkSession, df: DataFrame, target: str, name: str) -> D
     return read_table(spark, target, name)
 
 
+# Independent tables of one layer are written by concurrent Spark jobs from this many
+# threads, so small tables do not wait for each other and the cluster stays busy.
+BUILD_THREADS = 4
+
+
+def _write_layer(spark: SparkSession, frames: Mapping[str, DataFrame], target: str) -> dict[str, DataFrame]:
+    """Write several independent tables concurrently; returns them read back."""
+    with ThreadPoolExecutor(max_workers=BUILD_THREADS) as pool:
+        futures = {name: pool.submit(_write_read, spark, df, target, name) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_mart(spark: SparkSession, raw: Mapping[str, DataFrame], target: str,
                run_ts: dt.datetime | None = None) -> DataFrame:
     """Rebuild every staged and mart table under ``target``; one row per mart table with its
     row count (taken from the written files)."""
     run_ts = run_ts or now_utc()
-    tables: dict[str, DataFrame] = {}
-    for stg, df in stage_all(raw).items():
-        tables[stg] = _write_read(spark, df, target, stg)
-    for name in MART_TABLES:
-        tables[name] = _write_read(spark, build_table(spark, name, tables, run_ts), target, name)
-    rows = [(name, tables[name].count()) for name in MART_TABLES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    tables: dict[str, DataFrame] = dict(_write_layer(spark, stage_all(raw), target))
+    for layer in (M.DIMENSIONS, M.FACTS):
+        frames = {name: build_table(spark, name, tables, run_ts) for name in layer}
+        tables.update(_write_layer(spark, frames, target))
+    return row_counts(spark, {name: tables[name] for name in MART_TABLES})
+
+
+def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """table_name, row_count of stored tables, as one job over their files."""
+    parts = [df.select(F.lit(name).alias("table_name")) for name, df in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts = {r["table_name"]: r["row_count"] for r in union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count")).collect()}
+    return spark.createDataFrame([(n, int(counts.get(n, 0))) for n in tables], "table_name string, row_count bigint")
 
 
 def stored_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
@@ -203,9 +224,7 @@ def gated_build(spark: SparkSession, raw: Mapping[str, DataFrame], target: str,
     Returns table_name, written, blocking_failures for the eight mart tables.
     """
     run_ts = run_ts or now_utc()
-    tables: dict[str, DataFrame] = {}
-    for stg, df in stage_all(raw).items():
-        tables[stg] = _write_read(spark, df, target, stg)
+    tables: dict[str, DataFrame] = dict(_write_layer(spark, stage_all(raw), target))
     failing: dict[str, set[Check]] = {}
 
     def run_checks(names: list[str]) -> None:
@@ -221,7 +240,7 @@ def gated_build(spark: SparkSession, raw: Mapping[str, DataFrame], target: str,
     run_checks(list(STAGED))
     result = []
     for layer in (M.DIMENSIONS, M.FACTS):
-        written_now = []
+        frames = {}
         for name in layer:
             blocking = set()
             for up in upstream_closure(name):
@@ -229,8 +248,8 @@ def gated_build(spark: SparkSession, raw: Mapping[str, DataFrame], target: str,
             if blocking:
                 result.append((name, False, len(blocking)))
                 continue
-            tables[name] = _write_read(spark, build_table(spark, name, tables, run_ts), target, name)
-            written_now.append(name)
+            frames[name] = build_table(spark, name, tables, run_ts)
             result.append((name, True, 0))
-        run_checks(written_now)
+        tables.update(_write_layer(spark, frames, target))
+        run_checks(list(frames))
     return spark.createDataFrame(result, "table_name string, written boolean, blocking_failures bigint")
