@@ -425,3 +425,21 @@ def hotel_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     from starmart.plans.marketing_analytics import hotel_kpi_daily as run
 
     return run(rooms(_bookings(spark, data_dir)), _pos(spark, data_dir), _marketing(spark, data_dir))
+
+
+# ---- ingest --------------------------------------------------------------------------
+
+def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.ingest import load_files
+
+    return load_files(read_input(spark, data_dir, "feed_lines"), warehouse_root(spark, input_tag(data_dir), "ingest"))
+
+
+def csv_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.ingest import load_with_quarantine
+
+    target = warehouse_root(spark, input_tag(data_dir), "ingest_quarantine")
+    load_with_quarantine(read_input(spark, data_dir, "feed_lines"), target)
+    from starmart.plans.ingest import classify_lines
+
+    return classify_lines(read_input(spark, data_dir, "feed_lines"))
