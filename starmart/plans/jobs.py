@@ -443,3 +443,29 @@ def csv_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     from starmart.plans.ingest import classify_lines
 
     return classify_lines(read_input(spark, data_dir, "feed_lines"))
+
+
+# ---- incremental loads ---------------------------------------------------------------
+
+def booking_high_water_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first load (no stored mark): every booking with a readable creation date."""
+    from starmart.plans.incremental import ingest_new_bookings
+
+    state = warehouse_root(spark, input_tag(data_dir), "bookings_incremental")
+    return ingest_new_bookings(spark, read_input(spark, data_dir, "raw_bookings"), state, mark=None)
+
+
+def fact_bookings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.incremental import merge_booking_changes
+    from starmart.session import ensure_checkpoint_dir
+
+    target, tables = _built_mart(spark, data_dir)
+    merged, rejects = merge_booking_changes(tables["fact_bookings"], tables["dim_date"],
+                                            read_input(spark, data_dir, "booking_updates"))
+    ensure_checkpoint_dir(spark)
+    write_table(rejects, target, "booking_update_rejects")
+    # Materialise the merge before replacing the table it was computed from.
+    merged = merged.checkpoint()
+    write_table(merged.drop("last_change_id"), target, "fact_bookings")
+    return merged.select("booking_id", "booking_status", "check_out_date_key", "gross_revenue_idr",
+                         "net_revenue_idr", "last_change_id")
