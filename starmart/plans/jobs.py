@@ -469,3 +469,39 @@ def fact_bookings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(merged.drop("last_change_id"), target, "fact_bookings")
     return merged.select("booking_id", "booking_status", "check_out_date_key", "gross_revenue_idr",
                          "net_revenue_idr", "last_change_id")
+
+
+# ---- streams -------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    from starmart.session import ensure_checkpoint_dir
+
+    root = warehouse_root(spark, input_tag(data_dir), "streams", name)
+    checkpoints = ensure_checkpoint_dir(spark).rstrip("/")
+    return root, f"{checkpoints}/streams/{input_tag(data_dir)}/{name}"
+
+
+def pos_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.streaming.dedupe import stream_source
+    from starmart.streaming.feeds import ingest_pos_stream, staged_pos
+
+    root, checkpoint = _stream_dirs(spark, data_dir, "pos")
+    stream = stream_source(spark, data_dir, "raw_pos_transactions")
+    ingest_pos_stream(stream, root, checkpoint)
+    return staged_pos(spark, root, stream.schema)
+
+
+def pos_stream_hotel_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.streaming.feeds import hotel_daily_revenue
+
+    return hotel_daily_revenue(pos_stream_ingest(spark, data_dir))
+
+
+def marketing_stream_campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.streaming.dedupe import stream_source
+    from starmart.streaming.feeds import campaign_totals, ingest_marketing_stream, staged_marketing
+
+    root, checkpoint = _stream_dirs(spark, data_dir, "marketing")
+    stream = stream_source(spark, data_dir, "raw_marketing_performance")
+    ingest_marketing_stream(stream, root, checkpoint)
+    return campaign_totals(staged_marketing(spark, root, stream.schema))
