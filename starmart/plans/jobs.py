@@ -505,3 +505,11 @@ def marketing_stream_campaign_totals(spark: SparkSession, data_dir: str) -> Data
     stream = stream_source(spark, data_dir, "raw_marketing_performance")
     ingest_marketing_stream(stream, root, checkpoint)
     return campaign_totals(staged_marketing(spark, root, stream.schema))
+
+
+def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.plans.risk_model import cancellation_risk
+
+    target = warehouse_root(spark, input_tag(data_dir), "scores")
+    write_table(cancellation_risk(_bookings(spark, data_dir)), target, "cancellation_risk")
+    return read_table(spark, target, "cancellation_risk")
