@@ -57,55 +57,56 @@ def violations_relationship(child: DataFrame, column: str, parent: DataFrame, fi
 def check_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Failure count of every check, as one DataFrame (evaluated by a single action).
 
-    Not-null checks of one table share one aggregation pass; unique and relationship
-    checks each add one aggregation or anti-join.
+    Checks are batched to keep the number of shuffles independent of the number of checks:
+    not-null checks of a table share one aggregation pass over it; all unique checks are a
+    single aggregation over the tagged union of the checked columns; relationship checks
+    against the same parent column share one anti-join.
     """
+    spark = next(iter(tables.values())).sparkSession
+    indexed = list(enumerate(checks))
     parts: list[DataFrame] = []
-    by_table: dict[str, list[Check]] = {}
-    for c in checks:
+    by_table: dict[str, list[tuple[int, Check]]] = {}
+    for i, c in indexed:
         if c.kind == NOT_NULL:
-            by_table.setdefault(c.table, []).append(c)
+            by_table.setdefault(c.table, []).append((i, c))
     for table, group in by_table.items():
-        agg = tables[table].agg(
-            *[F.count_if(F.col(c.column).isNull()).alias(f"c{i}") for i, c in enumerate(group)]
-        )
-        stacked = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c.table).alias("table_name"),
-                        F.lit(c.column).alias("column_name"),
-                        F.lit(c.kind).alias("check_type"),
-                        F.lit(None).cast("string").alias("parent"),
-                        F.col(f"c{i}").cast("long").alias("failures"),
-                    )
-                    for i, c in enumerate(group)
-                ]
-            )
-        )
+        agg = tables[table].agg(*[F.count_if(F.col(c.column).isNull()).alias(f"c{i}") for i, c in group])
+        stacked = F.explode(F.array(*[
+            F.struct(F.lit(i).alias("check_id"), F.col(f"c{i}").cast("long").alias("failures")) for i, _ in group
+        ]))
         parts.append(agg.select(stacked.alias("r")).select("r.*"))
-    for c in checks:
-        if c.kind == UNIQUE:
-            v = violations_unique(tables[c.table], c.column)
-            failures = v.agg(F.count(F.lit(1)).alias("failures"))
-        elif c.kind == RELATIONSHIPS:
-            v = violations_relationship(tables[c.table], c.column, tables[c.parent_table], c.parent_column)
-            failures = v.agg(F.count(F.lit(1)).alias("failures"))
-        else:
-            continue
-        parts.append(
-            failures.select(
-                F.lit(c.table).alias("table_name"),
-                F.lit(c.column).alias("column_name"),
-                F.lit(c.kind).alias("check_type"),
-                F.lit(c.parent).cast("string").alias("parent"),
-                F.col("failures").cast("long"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0)
+    unique = [(i, c) for i, c in indexed if c.kind == UNIQUE]
+    if unique:
+        values = _union([
+            tables[c.table].where(F.col(c.column).isNotNull()).select(
+                F.lit(i).alias("check_id"), F.col(c.column).cast("string").alias("value"))
+            for i, c in unique
+        ])
+        dup = values.groupBy("check_id", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        parts.append(dup.groupBy("check_id").agg(F.count(F.lit(1)).alias("failures")))
+    by_parent: dict[tuple[str, str], list[tuple[int, Check]]] = {}
+    for i, c in indexed:
+        if c.kind == RELATIONSHIPS:
+            by_parent.setdefault((c.parent_table, c.parent_column), []).append((i, c))
+    for (ptable, pcol), group in by_parent.items():
+        children = _union([
+            tables[c.table].where(F.col(c.column).isNotNull()).select(
+                F.lit(i).alias("check_id"), F.col(c.column).cast("string").alias("__k"))
+            for i, c in group
+        ])
+        keys = tables[ptable].select(F.col(pcol).cast("string").alias("__k")).where(F.col("__k").isNotNull())
+        orphans = children.join(keys, "__k", "left_anti")
+        parts.append(orphans.groupBy("check_id").agg(F.count(F.lit(1)).alias("failures")))
+    found = _union([p.select("check_id", F.col("failures").cast("long")) for p in parts])
+    catalog = spark.createDataFrame(
+        [(i, c.table, c.column, c.kind, c.parent) for i, c in indexed],
+        "check_id int, table_name string, column_name string, check_type string, parent string",
+    )
+    out = catalog.join(F.broadcast(found.groupBy("check_id").agg(F.sum("failures").alias("failures"))), "check_id", "left")
+    return out.select(
+        "table_name", "column_name", "check_type", "parent",
+        F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
+    ).withColumn("passed", F.col("failures") == 0).orderBy("check_id")
 
 
 def not_null_rows(tables: Mapping[str, DataFrame], checks: Sequence[Check], row_id: Callable[[str], str]) -> DataFrame:

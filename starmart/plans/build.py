@@ -25,7 +25,15 @@ from starmart.plans.staging import (
     stage_marketing_performance,
     stage_pos_transactions,
 )
-from starmart.sources.tables import read_input, read_table, write_table
+from starmart.sources.tables import (
+    files_fingerprint,
+    read_input,
+    read_manifest,
+    read_table,
+    table_path,
+    write_manifest,
+    write_table,
+)
 
 RAW_TABLES = ["raw_bookings", "raw_customers", "raw_pos_transactions", "raw_marketing_performance"]
 
@@ -200,6 +208,29 @@ def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
     return spark.createDataFrame([(n, int(counts.get(n, 0))) for n in tables], "table_name string, row_count bigint")
 
 
+BUILDING = "building"
+
+
+def build_mart_from(spark: SparkSession, raw_dir: str, target: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """``build_mart`` over the raw tables of a folder, recording the input fingerprint in the
+    target's manifest once every table is written (and clearing it while they are not)."""
+    fingerprint = files_fingerprint(spark, [table_path(raw_dir, n + ".parquet") for n in RAW_TABLES])
+    write_manifest(spark, target, BUILDING)
+    counts = build_mart(spark, read_raw(spark, raw_dir), target, run_ts)
+    counts = spark.createDataFrame(counts.collect(), counts.schema)
+    write_manifest(spark, target, fingerprint)
+    return counts
+
+
+def ensure_mart(spark: SparkSession, raw_dir: str, target: str) -> dict[str, DataFrame]:
+    """The stored mart built from ``raw_dir``: reused when the manifest matches the current
+    input files, rebuilt otherwise."""
+    fingerprint = files_fingerprint(spark, [table_path(raw_dir, n + ".parquet") for n in RAW_TABLES])
+    if read_manifest(spark, target) != fingerprint:
+        build_mart_from(spark, raw_dir, target)
+    return stored_tables(spark, target)
+
+
 def stored_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The staged and mart tables written by ``build_mart``."""
     return {name: read_table(spark, target, name) for name in list(STAGED) + MART_TABLES}

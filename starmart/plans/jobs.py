@@ -49,15 +49,21 @@ def stage_marketing_performance(spark: SparkSession, data_dir: str) -> DataFrame
 # ---- mart build ----------------------------------------------------------------------
 
 def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.build_mart(spark, B.read_raw(spark, data_dir), mart_target(spark, data_dir))
+    return B.build_mart_from(spark, data_dir, mart_target(spark, data_dir))
 
 
 def _built_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     target = mart_target(spark, data_dir)
-    B.build_mart(spark, B.read_raw(spark, data_dir), target)
+    B.build_mart_from(spark, data_dir, target)
     return read_table(spark, target, name)
 
 
+def stored_mart(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The mart as stored by ``build_mart`` for this input, rebuilt first when the input
+    files changed since (or were never built)."""
+    return B.ensure_mart(spark, data_dir, mart_target(spark, data_dir))
+
+
 def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built_table(spark, data_dir, "dim_customer")
 
@@ -93,27 +99,27 @@ def build_fact_marketing_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- reports -------------------------------------------------------------------------
 
 def monthly_revenue_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = lazy_mart(spark, data_dir)
+    t = stored_mart(spark, data_dir)
     return R.monthly_revenue_by_hotel(t["fact_bookings"], t["dim_hotel"], t["dim_date"])
 
 
 def fb_spend_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = lazy_mart(spark, data_dir)
+    t = stored_mart(spark, data_dir)
     return R.fb_spend_per_booking(t["fact_bookings"], t["fact_pos_transactions"])
 
 
 def conversion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = lazy_mart(spark, data_dir)
+    t = stored_mart(spark, data_dir)
     return R.conversion_by_channel(t["fact_bookings"])
 
 
 def roas_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = lazy_mart(spark, data_dir)
+    t = stored_mart(spark, data_dir)
     return R.roas_by_campaign(t["fact_marketing_daily"], t["dim_campaign"])
 
 
 def revenue_rollup_hotel_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = lazy_mart(spark, data_dir)
+    t = stored_mart(spark, data_dir)
     return R.revenue_rollup_hotel_channel(t["fact_bookings"], t["dim_hotel"])
 
 
@@ -124,9 +130,7 @@ def hotel_revenue_mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- data checks over the built mart -------------------------------------------------
 
 def _built_mart(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, DataFrame]]:
-    target = mart_target(spark, data_dir)
-    B.build_mart(spark, B.read_raw(spark, data_dir), target)
-    return target, B.stored_tables(spark, target)
+    return mart_target(spark, data_dir), stored_mart(spark, data_dir)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,13 +167,18 @@ def check_orphan_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- booking analytics ---------------------------------------------------------------
 
 def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_bookings(spark, data_dir)
+    """Staged bookings as stored by the mart build for this input."""
+    return stored_mart(spark, data_dir)["stg_bookings"]
+
+
+def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_mart(spark, data_dir)["stg_customers"]
 
 
 def repeat_guest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     from starmart.plans.booking_analytics import repeat_guest_rate as run
 
-    return run(_bookings(spark, data_dir), stage_customers(spark, data_dir))
+    return run(_bookings(spark, data_dir), _customers(spark, data_dir))
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,47 +270,46 @@ def bookings_fx_asof_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def guest_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     from starmart.plans.guest_analytics import guest_lifetime_value as run
 
-    t = lazy_mart(spark, data_dir)
+    t = stored_mart(spark, data_dir)
     return run(t["dim_customer"], t["fact_bookings"], t["fact_pos_transactions"])
 
 
 def top_guests_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     from starmart.plans.guest_analytics import top_guests_per_hotel as run
 
-    t = lazy_mart(spark, data_dir)
+    t = stored_mart(spark, data_dir)
     return run(t["dim_customer"], t["dim_hotel"], t["fact_bookings"], t["fact_pos_transactions"])
 
 
 def loyalty_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     from starmart.plans.guest_analytics import loyalty_tier_distribution as run
-    from starmart.plans.marts import dim_customer
 
-    return run(dim_customer(stage_customers(spark, data_dir), FIXED_RUN_TS))
+    return run(stored_mart(spark, data_dir)["dim_customer"])
 
 
 def nationality_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     from starmart.plans.guest_analytics import nationality_revenue_share as run
 
-    t = lazy_mart(spark, data_dir)
+    t = stored_mart(spark, data_dir)
     return run(t["fact_bookings"], t["dim_customer"])
 
 
 def customer_duplicate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     from starmart.plans.guest_analytics import customer_duplicate_profiles as run
 
-    return run(stage_customers(spark, data_dir))
+    return run(_customers(spark, data_dir))
 
 
 def invalid_email_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     from starmart.plans.guest_analytics import invalid_email_customers as run
 
-    return run(stage_customers(spark, data_dir))
+    return run(_customers(spark, data_dir))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from starmart.plans.guest_analytics import customer_identity_clusters as run
 
-    return run(stage_customers(spark, data_dir))
+    return run(_customers(spark, data_dir))
 
 
 def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,7 +323,7 @@ def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- POS analytics -------------------------------------------------------------------
 
 def _pos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_pos_transactions(spark, data_dir)
+    return stored_mart(spark, data_dir)["stg_pos_transactions"]
 
 
 def fb_spend_during_stay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,7 +401,7 @@ def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- marketing analytics -------------------------------------------------------------
 
 def _marketing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_marketing_performance(spark, data_dir)
+    return stored_mart(spark, data_dir)["stg_marketing_performance"]
 
 
 def marketing_funnel_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,6 +474,10 @@ def fact_bookings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(rejects, target, "booking_update_rejects")
     # Materialise the merge before replacing the table it was computed from.
     merged = merged.checkpoint()
+    from starmart.sources.tables import write_manifest
+
+    # The stored fact no longer equals a plain build of the inputs.
+    write_manifest(spark, target, "merged")
     write_table(merged.drop("last_change_id"), target, "fact_bookings")
     return merged.select("booking_id", "booking_status", "check_out_date_key", "gross_revenue_idr",
                          "net_revenue_idr", "last_change_id")

@@ -38,10 +38,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     """True when a committed copy of the table exists (Spark writes ``_SUCCESS`` on commit)."""
-    path = table_path(root, name) + "/_SUCCESS"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _hadoop_fs(spark, table_path(root, name) + "/_SUCCESS")
     return bool(fs.exists(hpath))
 
 
@@ -57,3 +54,49 @@ def warehouse_root(spark: SparkSession, *parts: str) -> str:
 def input_tag(data_dir: str) -> str:
     """Short name of an input folder, used to keep outputs of different inputs apart."""
     return os.path.basename(data_dir.rstrip("/")) or "input"
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """MD5 of the (path, length, modification time) of every file under ``paths``: changes
+    whenever an input file is added, removed or rewritten. Reads file metadata only."""
+    import hashlib
+
+    entries = []
+    for p in paths:
+        hpath, fs = _hadoop_fs(spark, p)
+        if not fs.exists(hpath):
+            entries.append(f"{p}|missing")
+            continue
+        it = fs.listFiles(hpath, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.md5("\n".join(sorted(entries)).encode()).hexdigest()
+
+
+def write_manifest(spark: SparkSession, root: str, state: str) -> None:
+    """Record the state of the tables under ``root`` (an input fingerprint, or a marker) in
+    a small file, replaced in place."""
+    hpath, fs = _hadoop_fs(spark, table_path(root, "_manifest"))
+    out = fs.create(hpath, True)
+    try:
+        out.writeUTF(state)
+    finally:
+        out.close()
+
+
+def read_manifest(spark: SparkSession, root: str) -> str | None:
+    hpath, fs = _hadoop_fs(spark, table_path(root, "_manifest"))
+    if not fs.exists(hpath) or fs.getFileStatus(hpath).isDirectory():
+        return None
+    stream = fs.open(hpath)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
