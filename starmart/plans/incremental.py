@@ -112,7 +112,13 @@ def merge_booking_changes(fact_bookings: DataFrame, dim_date: DataFrame, updates
         "gross_revenue_idr": gross,
         "net_revenue_idr": F.when(F.col("new_total").isNotNull(), net_revenue(gross, F.col("discount_pct"))).otherwise(F.col("net_revenue_idr")),
     }
-    result = keyed.select(*[replaced.get(c, F.col(c)).alias(c) for c in fact_bookings.columns], "last_change_id")
+    if "last_change_id" in fact_bookings.columns:
+        # Merging onto an already merged fact keeps the last change applied earlier.
+        replaced["last_change_id"] = F.coalesce(changes["last_change_id"], fact_bookings["last_change_id"])
+        cols = fact_bookings.columns
+    else:
+        cols = fact_bookings.columns + ["last_change_id"]
+    result = keyed.select(*[replaced.get(c, F.col(c)).alias(c) for c in cols])
     rejects = updates.withColumn("__id", trim_text("BookingID")).join(
         fact_bookings.select(F.col("booking_id").alias("__id")), "__id", "left_anti"
     ).drop("__id")
