@@ -8,8 +8,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StringType
+
 from starmart.functions.keys import surrogate_key
 
+# Stand-in join keys for NULL natural keys (the join also requires a non-NULL key, so they
+# never match).
+NULL_KEY_PREFIX = "\u0000null-"
+NULL_SPREAD = 1024
+
 
 def date_spine(spark: SparkSession, start: str, end: str, name: str = "date_day") -> DataFrame:
     """One row per day from ``start`` to ``end``, both included, generated in parallel."""
@@ -86,7 +93,19 @@ def lookup_key(
     lk = dim.select(F.col(dim_col).alias("__lk_natural"), F.col(key_col).alias(out_col))
     if broadcast:
         lk = F.broadcast(lk)
-    joined = fact.join(lk, fact[fact_col] == lk["__lk_natural"], "left").drop("__lk_natural")
+        joined = fact.join(lk, fact[fact_col] == lk["__lk_natural"], "left").drop("__lk_natural")
+    elif isinstance(fact.schema[fact_col].dataType, StringType):
+        # NULL never matches, but in a shuffled join all NULL keys would land on one
+        # reducer. Give them distinct, never-matching keys spread over NULL_SPREAD values.
+        probe = F.coalesce(
+            F.col(fact_col),
+            F.concat(F.lit(NULL_KEY_PREFIX), (F.abs(F.xxhash64(*fact.columns)) % NULL_SPREAD).cast("string")),
+        )
+        probed = fact.withColumn("__lk_probe", probe)
+        cond = (probed["__lk_probe"] == lk["__lk_natural"]) & probed[fact_col].isNotNull()
+        joined = probed.join(lk, cond, "left").drop("__lk_probe", "__lk_natural")
+    else:
+        joined = fact.join(lk, fact[fact_col] == lk["__lk_natural"], "left").drop("__lk_natural")
     if fallback is not None:
         joined = joined.withColumn(out_col, F.coalesce(F.col(out_col), fallback))
     return joined
