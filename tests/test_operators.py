@@ -39,6 +39,17 @@ def test_exact_median_matches_statistics(spark):
     assert "c" not in got
 
 
+@pytest.mark.parametrize("buckets,small", [(4, 8), (16, 32)])
+def test_exact_median_narrowing_rounds(spark, buckets, small):
+    rng = random.Random(5)
+    rows = [("hot", rng.choice([rng.random() * 1e6, float(rng.randint(0, 9))])) for _ in range(3000)]
+    rows += [("cold", rng.gauss(0, 1)) for _ in range(41)] + [(None, 1.0), (None, 3.0)] + [("one", 7.0)] * 5
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", buckets=buckets, small=small).collect()}
+    for g in ("hot", "cold", None, "one"):
+        assert got[g] == pytest.approx(statistics.median([v for k, v in rows if k == g]), rel=1e-12)
+
+
 def test_overlap_pairs_matches_brute_force(spark):
     rng = random.Random(3)
     rows = []
