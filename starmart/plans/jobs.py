@@ -53,8 +53,17 @@ def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _built_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Rebuild and replace one mart table. A dimension is built from its staged inputs; a
+    fact from the stored dimensions and staged tables of this input (built first when
+    missing or stale), so the keys it resolves are those of the stored dimensions."""
+    from starmart.plans.marts import DIMENSIONS
+
     target = mart_target(spark, data_dir)
-    B.build_mart_from(spark, data_dir, target)
+    if name in DIMENSIONS:
+        tables = B.stage_all(B.read_raw(spark, data_dir))
+    else:
+        tables = stored_mart(spark, data_dir)
+    write_table(B.build_table(spark, name, tables, B.now_utc()), target, name)
     return read_table(spark, target, name)
 
 
