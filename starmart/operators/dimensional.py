@@ -25,20 +25,35 @@ def date_spine(spark: SparkSession, start: str, end: str, name: str = "date_day"
     return spark.range(0, days).select(F.date_add(F.lit(d0), F.col("id").cast("int")).alias(name))
 
 
-def calendar(spark: SparkSession, start: str, end: str) -> DataFrame:
-    """Calendar with parts and labels; ``date_key`` hashes the ISO date text."""
-    d = F.col("date_day")
-    return date_spine(spark, start, end).select(
-        surrogate_key(d).alias("date_key"),
-        d,
+def date_parts(d: Column) -> list[Column]:
+    """Year, month, day and quarter of a date, as longs."""
+    return [
         F.year(d).cast("long").alias("year"),
         F.month(d).cast("long").alias("month"),
         F.dayofmonth(d).cast("long").alias("day"),
         F.quarter(d).cast("long").alias("quarter"),
+    ]
+
+
+def date_labels(d: Column) -> list[Column]:
+    """Full day name, full month name and ``yyyy-MM``."""
+    return [
         F.date_format(d, "EEEE").alias("day_name"),
         F.date_format(d, "MMMM").alias("month_name"),
         F.date_format(d, "yyyy-MM").alias("year_month"),
-        F.dayofweek(d).isin(1, 7).alias("is_weekend"),
+    ]
+
+
+def weekend_flag(d: Column) -> Column:
+    """True on Saturday and Sunday (Spark numbers Sunday 1 and Saturday 7)."""
+    return F.dayofweek(d).isin(1, 7)
+
+
+def calendar(spark: SparkSession, start: str, end: str) -> DataFrame:
+    """Calendar with parts and labels; ``date_key`` hashes the ISO date text."""
+    d = F.col("date_day")
+    return date_spine(spark, start, end).select(
+        surrogate_key(d).alias("date_key"), d, *date_parts(d), *date_labels(d), weekend_flag(d).alias("is_weekend"),
     )
 
 
@@ -72,6 +87,23 @@ def append_member(dim: DataFrame, row: Mapping[str, object]) -> DataFrame:
     return dim.unionByName(spark.range(1).select(*lit_cols))
 
 
+def role_playing_dates(fact: DataFrame, dim_date: DataFrame, roles: dict[str, str]) -> DataFrame:
+    """Resolve several date columns (``{date column: key column}``) against one calendar,
+    which is broadcast (its size is fixed by its date range); no fallback, so a date outside
+    the calendar keeps a NULL key."""
+    for date_col, key_col in roles.items():
+        fact = lookup_key(fact, dim_date, date_col, "date_day", "date_key", key_col, broadcast=True)
+    return fact
+
+
+def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str]]) -> DataFrame:
+    """Inner-join a fact to dimensions on surrogate keys ``[(dim, key column)]``; facts with
+    an unresolved key drop out."""
+    for dim, key in dims:
+        fact = fact.join(dim, key)
+    return fact
+
+
 def lookup_key(
     fact: DataFrame,
     dim: DataFrame,

@@ -534,3 +534,10 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     target = warehouse_root(spark, input_tag(data_dir), "scores")
     write_table(cancellation_risk(_bookings(spark, data_dir)), target, "cancellation_risk")
     return read_table(spark, target, "cancellation_risk")
+
+
+def ingest_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Replace the four raw tables from ``<raw table>.csv`` files of a delivery folder."""
+    from starmart.sources.csv_files import raw_ingest as load
+
+    return load(spark, csv_dir, warehouse_root(spark, input_tag(csv_dir), "raw"))

@@ -19,6 +19,7 @@ from starmart.operators.dimensional import (
     calendar,
     distinct_members,
     lookup_key,
+    role_playing_dates,
     with_audit_columns,
     with_constants,
 )
@@ -111,12 +112,11 @@ def fact_bookings(stg_bookings: DataFrame, dim_customer_df: DataFrame, dim_hotel
     f = lookup_key(f, _customer_lookup(dim_customer_df), "customer_id", "customer_id", "customer_key",
                    "customer_key", literal_key(V.GUEST_ID))
     f = lookup_key(f, dim_hotel_df, "hotel_name", "hotel_name", "hotel_key", "hotel_key", literal_key(V.UNKNOWN_MEMBER))
-    for date_col, key_col in [
-        ("check_in_date", "check_in_date_key"),
-        ("check_out_date", "check_out_date_key"),
-        ("booking_created_at", "booking_created_date_key"),
-    ]:
-        f = lookup_key(f, dim_date_df, date_col, "date_day", "date_key", key_col, broadcast=True)
+    f = role_playing_dates(f, dim_date_df, {
+        "check_in_date": "check_in_date_key",
+        "check_out_date": "check_out_date_key",
+        "booking_created_at": "booking_created_date_key",
+    })
     out = f.select(
         "booking_key", "booking_id", "customer_key", "hotel_key", "check_in_date_key", "check_out_date_key",
         "booking_created_date_key", "room_type", "nights", "booking_status", "channel", "booking_source",

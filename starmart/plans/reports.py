@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import rounded_percentage, safe_ratio
+from starmart.operators.dimensional import star_join
 from starmart.plans import vocabulary as V
 
 SUM_TYPE = "decimal(30,9)"
@@ -26,10 +27,10 @@ def stayed(status: str = "booking_status") -> Column:
 
 def monthly_revenue_by_hotel(fact_bookings: DataFrame, dim_hotel: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Gross and net booking revenue per hotel and check-in month; unmatched bookings drop out."""
-    joined = (
-        fact_bookings.select("hotel_key", "check_in_date_key", "gross_revenue_idr", "net_revenue_idr")
-        .join(dim_hotel.select("hotel_key", "hotel_name"), "hotel_key")
-        .join(dim_date.select(F.col("date_key").alias("check_in_date_key"), "year_month"), "check_in_date_key")
+    joined = star_join(
+        fact_bookings.select("hotel_key", "check_in_date_key", "gross_revenue_idr", "net_revenue_idr"),
+        [(dim_hotel.select("hotel_key", "hotel_name"), "hotel_key"),
+         (dim_date.select(F.col("date_key").alias("check_in_date_key"), "year_month"), "check_in_date_key")],
     )
     return (
         joined.groupBy("hotel_name", "year_month")
@@ -70,9 +71,8 @@ def conversion_by_channel(fact_bookings: DataFrame) -> DataFrame:
 
 def roas_by_campaign(fact_marketing: DataFrame, dim_campaign: DataFrame) -> DataFrame:
     """Summed attributed revenue over summed spend per campaign, NULL at zero spend."""
-    joined = fact_marketing.select("campaign_key", "spend_idr", "revenue_generated_idr").join(
-        dim_campaign.select("campaign_key", "campaign_name"), "campaign_key"
-    )
+    joined = star_join(fact_marketing.select("campaign_key", "spend_idr", "revenue_generated_idr"),
+                       [(dim_campaign.select("campaign_key", "campaign_name"), "campaign_key")])
     return (
         joined.groupBy("campaign_name")
         .agg(

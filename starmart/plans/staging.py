@@ -53,6 +53,38 @@ def net_revenue(gross: Column, discount: Column) -> Column:
     return gross * (F.lit(1.0) - F.coalesce(discount.cast("double"), F.lit(0.0)))
 
 
+def normalize_item_name(item) -> Column:
+    """Canonical item name: alias of the lower-cased trimmed text, else the trimmed text
+    title-cased; NULL and '' pass through."""
+    return F.coalesce(lookup_value(match_key(item), V.ITEM_ALIASES), initcap_words(item))
+
+
+def normalize_payment_method(method) -> Column:
+    """Canonical payment method: vocabulary, else title-cased trimmed text, NULL to Unknown."""
+    return F.coalesce(lookup_value(match_key(method), V.PAYMENT_METHODS), initcap_words(method), F.lit(V.DEFAULT_PAYMENT))
+
+
+def infer_hotel_from_outlet(outlet: Column, hotel) -> Column:
+    """Hotel of a trimmed outlet name (exact case), else the non-blank raw hotel, else Unknown.
+    The outlet mapping wins over a present raw value."""
+    return F.coalesce(lookup_value(outlet, V.OUTLET_HOTEL), blank_to_null(hotel), F.lit(V.UNKNOWN_MEMBER))
+
+
+def infer_category_from_item(item: Column, category: Column) -> Column:
+    """Category of a cleaned item name, else the non-blank raw category, else Other."""
+    return F.coalesce(lookup_value(item, V.ITEM_CATEGORY), category, F.lit(V.DEFAULT_CATEGORY))
+
+
+def impute_line_total(total, quantity, price) -> Column:
+    """The parsed total; if NULL, quantity x raw unit price."""
+    return F.coalesce(total, times_quantity(price, quantity)).cast(MONEY)
+
+
+def impute_unit_price(price, total, quantity) -> Column:
+    """The raw unit price; if NULL, parsed total / quantity (NULL when quantity is 0)."""
+    return F.coalesce(price, divide_money(total, quantity)).cast(MONEY)
+
+
 def stage_customers(raw: DataFrame) -> DataFrame:
     email = normalize_email("email")
     staged = raw.select(
@@ -113,21 +145,17 @@ def dedupe_pos(raw: DataFrame) -> DataFrame:
 
 def clean_pos(deduped: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Clean deduplicated raw POS rows (the per-row part of ``stage_pos_transactions``)."""
-    item_key = match_key("item_name")
-    item = F.coalesce(lookup_value(item_key, V.ITEM_ALIASES), initcap_words("item_name"))
-    payment_key = match_key("payment_method")
-    payment = F.coalesce(lookup_value(payment_key, V.PAYMENT_METHODS), initcap_words("payment_method"), F.lit(V.DEFAULT_PAYMENT))
     outlet = trim_text("outlet_name")
     first = deduped.select(
         trim_text("pos_transaction_id").alias("pos_transaction_id"),
         outlet.alias("outlet_name"),
-        F.coalesce(lookup_value(outlet, V.OUTLET_HOTEL), blank_to_null("hotel_name"), F.lit(V.UNKNOWN_MEMBER)).alias("hotel_name"),
+        infer_hotel_from_outlet(outlet, "hotel_name").alias("hotel_name"),
         parse_by_shape("transaction_date", V.POS_DATE_SHAPES).alias("transaction_date"),
         trim_text("customer_id").alias("customer_id"),
-        item.alias("item_name"),
+        normalize_item_name("item_name").alias("item_name"),
         blank_to_null("category").alias("category_raw"),
         F.col("quantity"),
-        payment.alias("payment_method"),
+        normalize_payment_method("payment_method").alias("payment_method"),
         trim_text("staff_id").alias("staff_id"),
         parse_money("total_amount").alias("total_raw"),
         to_decimal("unit_price").alias("price_raw"),
@@ -135,10 +163,10 @@ def clean_pos(deduped: DataFrame, extra: list[str] | None = None) -> DataFrame:
     )
     return first.select(
         "pos_transaction_id", "outlet_name", "hotel_name", "transaction_date", "customer_id", "item_name",
-        F.coalesce(lookup_value(F.col("item_name"), V.ITEM_CATEGORY), F.col("category_raw"), F.lit(V.DEFAULT_CATEGORY)).alias("category"),
+        infer_category_from_item(F.col("item_name"), F.col("category_raw")).alias("category"),
         "quantity", "payment_method", "staff_id",
-        F.coalesce(F.col("total_raw"), times_quantity("price_raw", "quantity")).cast(MONEY).alias("total_amount"),
-        F.coalesce(F.col("price_raw"), divide_money("total_raw", "quantity")).cast(MONEY).alias("unit_price"),
+        impute_line_total(F.col("total_raw"), "quantity", "price_raw").alias("total_amount"),
+        impute_unit_price(F.col("price_raw"), "total_raw", "quantity").alias("unit_price"),
         *(extra or []),
     )
 

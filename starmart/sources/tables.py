@@ -32,6 +32,12 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
     return path
 
 
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` under ``name`` for SQL users without storing a copy."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
