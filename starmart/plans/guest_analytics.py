@@ -3,17 +3,19 @@ and invalid profiles, identity clusters and customer history (type 2)."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.keys import literal_key
 from starmart.functions.text import blank_to_null, normalize_email, title_case, trim_text
 from starmart.operators.graph import connected_components
 from starmart.plans import vocabulary as V
 from starmart.plans.marts import best_customer_profiles
 from starmart.plans.reports import SUM_TYPE, stayed
 
-GUEST_KEY = literal_key(V.GUEST_ID)
+# Surrogate key of the guest member (MD5 of its id text).
+GUEST_KEY = hashlib.md5(V.GUEST_ID.encode()).hexdigest()
 
 
 def _share(count: str, *partition: str) -> Column:

@@ -10,10 +10,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators import quality as Q
+from starmart.plans import booking_analytics as BA
 from starmart.plans import build as B
+from starmart.plans import guest_analytics as GA
+from starmart.plans import incremental as INC
+from starmart.plans import ingest as ING
+from starmart.plans import marketing_analytics as MA
+from starmart.plans import marts as M
+from starmart.plans import pos_analytics as PA
 from starmart.plans import reports as R
+from starmart.plans import risk_model as RISK
 from starmart.plans import staging as S
-from starmart.sources.tables import input_tag, read_input, read_table, warehouse_root, write_table
+from starmart.session import ensure_checkpoint_dir
+from starmart.sources import csv_files as CSV
+from starmart.sources.tables import input_tag, read_input, read_table, warehouse_root, write_manifest, write_table
+from starmart.streaming import dedupe as SD
+from starmart.streaming import feeds as SF
 
 # Build time written to the audit columns by jobs that do not write tables, so their
 # results are repeatable.
@@ -56,10 +69,8 @@ def _built_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Rebuild and replace one mart table. A dimension is built from its staged inputs; a
     fact from the stored dimensions and staged tables of this input (built first when
     missing or stale), so the keys it resolves are those of the stored dimensions."""
-    from starmart.plans.marts import DIMENSIONS
-
     target = mart_target(spark, data_dir)
-    if name in DIMENSIONS:
+    if name in M.DIMENSIONS:
         tables = B.stage_all(B.read_raw(spark, data_dir))
     else:
         tables = stored_mart(spark, data_dir)
@@ -153,24 +164,18 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.operators.quality import not_null_rows
-
     _, tables = _built_mart(spark, data_dir)
-    return not_null_rows(tables, B.CHECKS, B.ROW_ID.__getitem__)
+    return Q.not_null_rows(tables, B.CHECKS, B.ROW_ID.__getitem__)
 
 
 def check_unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.operators.quality import unique_violation_rows
-
     _, tables = _built_mart(spark, data_dir)
-    return unique_violation_rows(tables, B.CHECKS)
+    return Q.unique_violation_rows(tables, B.CHECKS)
 
 
 def check_orphan_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.operators.quality import orphan_rows
-
     _, tables = _built_mart(spark, data_dir)
-    return orphan_rows(tables, B.CHECKS, B.ROW_ID.__getitem__)
+    return Q.orphan_rows(tables, B.CHECKS, B.ROW_ID.__getitem__)
 
 
 # ---- booking analytics ---------------------------------------------------------------
@@ -185,147 +190,101 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_guest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.booking_analytics import repeat_guest_rate as run
-
-    return run(_bookings(spark, data_dir), _customers(spark, data_dir))
+    return BA.repeat_guest_rate(_bookings(spark, data_dir), _customers(spark, data_dir))
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.booking_analytics import customer_rfm_segments as run
-
-    return run(_bookings(spark, data_dir))
+    return BA.customer_rfm_segments(_bookings(spark, data_dir))
 
 
 def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.booking_analytics import overlapping_stays as run
-
-    return run(_bookings(spark, data_dir))
+    return BA.overlapping_stays(_bookings(spark, data_dir))
 
 
 def booking_repair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.booking_analytics import booking_repair_summary as run
-
-    return run(read_input(spark, data_dir, "raw_bookings"))
+    return BA.booking_repair_summary(read_input(spark, data_dir, "raw_bookings"))
 
 
 def adr_by_hotel_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.booking_analytics import adr_by_hotel_month as run
-
-    return run(_bookings(spark, data_dir))
+    return BA.adr_by_hotel_month(_bookings(spark, data_dir))
 
 
 def cancellation_rate_by_hotel_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.booking_analytics import cancellation_rate_by_hotel_month as run
-
-    return run(_bookings(spark, data_dir))
+    return BA.cancellation_rate_by_hotel_month(_bookings(spark, data_dir))
 
 
 def booking_lead_time_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.booking_analytics import booking_lead_time_by_channel as run
-
-    return run(_bookings(spark, data_dir))
+    return BA.booking_lead_time_by_channel(_bookings(spark, data_dir))
 
 
 def length_of_stay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.booking_analytics import length_of_stay_histogram as run
-
-    return run(_bookings(spark, data_dir))
+    return BA.length_of_stay_histogram(_bookings(spark, data_dir))
 
 
 def channel_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.booking_analytics import channel_mix_by_month as run
-
-    return run(_bookings(spark, data_dir))
+    return BA.channel_mix_by_month(_bookings(spark, data_dir))
 
 
 def discount_leakage_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.booking_analytics import discount_leakage_by_source as run
-
-    return run(_bookings(spark, data_dir))
+    return BA.discount_leakage_by_source(_bookings(spark, data_dir))
 
 
 def currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.booking_analytics import currency_exposure as run
-
-    return run(read_input(spark, data_dir, "raw_bookings"))
+    return BA.currency_exposure(read_input(spark, data_dir, "raw_bookings"))
 
 
 def room_nights_by_hotel_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.booking_analytics import room_nights_by_hotel_day as run
-
-    return run(_bookings(spark, data_dir))
+    return BA.room_nights_by_hotel_day(_bookings(spark, data_dir))
 
 
 def infer_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.booking_analytics import infer_exchange_rates as run
-
-    return run(read_input(spark, data_dir, "raw_bookings"))
+    return BA.infer_exchange_rates(read_input(spark, data_dir, "raw_bookings"))
 
 
 def approx_distinct_guests_by_hotel_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.booking_analytics import approx_distinct_guests_by_hotel_month as run
-
-    return run(_bookings(spark, data_dir))
+    return BA.approx_distinct_guests_by_hotel_month(_bookings(spark, data_dir))
 
 
 def bookings_fx_asof_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.booking_analytics import bookings_fx_asof_revenue as run
-
-    return run(_bookings(spark, data_dir), read_input(spark, data_dir, "fx_rates"))
+    return BA.bookings_fx_asof_revenue(_bookings(spark, data_dir), read_input(spark, data_dir, "fx_rates"))
 
 
 # ---- guest analytics -----------------------------------------------------------------
 
 def guest_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.guest_analytics import guest_lifetime_value as run
-
     t = stored_mart(spark, data_dir)
-    return run(t["dim_customer"], t["fact_bookings"], t["fact_pos_transactions"])
+    return GA.guest_lifetime_value(t["dim_customer"], t["fact_bookings"], t["fact_pos_transactions"])
 
 
 def top_guests_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.guest_analytics import top_guests_per_hotel as run
-
     t = stored_mart(spark, data_dir)
-    return run(t["dim_customer"], t["dim_hotel"], t["fact_bookings"], t["fact_pos_transactions"])
+    return GA.top_guests_per_hotel(t["dim_customer"], t["dim_hotel"], t["fact_bookings"], t["fact_pos_transactions"])
 
 
 def loyalty_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.guest_analytics import loyalty_tier_distribution as run
-
-    return run(stored_mart(spark, data_dir)["dim_customer"])
+    return GA.loyalty_tier_distribution(stored_mart(spark, data_dir)["dim_customer"])
 
 
 def nationality_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.guest_analytics import nationality_revenue_share as run
-
     t = stored_mart(spark, data_dir)
-    return run(t["fact_bookings"], t["dim_customer"])
+    return GA.nationality_revenue_share(t["fact_bookings"], t["dim_customer"])
 
 
 def customer_duplicate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.guest_analytics import customer_duplicate_profiles as run
-
-    return run(_customers(spark, data_dir))
+    return GA.customer_duplicate_profiles(_customers(spark, data_dir))
 
 
 def invalid_email_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.guest_analytics import invalid_email_customers as run
-
-    return run(_customers(spark, data_dir))
+    return GA.invalid_email_customers(_customers(spark, data_dir))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.guest_analytics import customer_identity_clusters as run
-
-    return run(_customers(spark, data_dir))
+    return GA.customer_identity_clusters(_customers(spark, data_dir))
 
 
 def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.guest_analytics import customer_scd2_history as run
-
     target = warehouse_root(spark, input_tag(data_dir), "history")
-    write_table(run(read_input(spark, data_dir, "customer_snapshots")), target, "customer_history")
+    write_table(GA.customer_scd2_history(read_input(spark, data_dir, "customer_snapshots")), target, "customer_history")
     return read_table(spark, target, "customer_history")
 
 
@@ -336,75 +295,51 @@ def _pos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fb_spend_during_stay(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.pos_analytics import fb_spend_during_stay as run
-
-    return run(_bookings(spark, data_dir), _pos(spark, data_dir))
+    return PA.fb_spend_during_stay(_bookings(spark, data_dir), _pos(spark, data_dir))
 
 
 def fb_attach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.pos_analytics import fb_attach_rate as run
-
-    return run(_bookings(spark, data_dir), _pos(spark, data_dir))
+    return PA.fb_attach_rate(_bookings(spark, data_dir), _pos(spark, data_dir))
 
 
 def top_items_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.pos_analytics import top_items_by_outlet as run
-
-    return run(_pos(spark, data_dir))
+    return PA.top_items_by_outlet(_pos(spark, data_dir))
 
 
 def fb_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.pos_analytics import fb_category_pivot as run
-
-    return run(_pos(spark, data_dir))
+    return PA.fb_category_pivot(_pos(spark, data_dir))
 
 
 def payment_mix_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.pos_analytics import payment_mix_by_hotel as run
-
-    return run(_pos(spark, data_dir))
+    return PA.payment_mix_by_hotel(_pos(spark, data_dir))
 
 
 def staff_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.pos_analytics import staff_sales_rank as run
-
-    return run(_pos(spark, data_dir))
+    return PA.staff_sales_rank(_pos(spark, data_dir))
 
 
 def pos_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.pos_analytics import pos_item_pairs as run
-
-    return run(_pos(spark, data_dir))
+    return PA.pos_item_pairs(_pos(spark, data_dir))
 
 
 def pos_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.pos_analytics import pos_duplicate_ids as run
-
-    return run(read_input(spark, data_dir, "raw_pos_transactions"))
+    return PA.pos_duplicate_ids(read_input(spark, data_dir, "raw_pos_transactions"))
 
 
 def pos_date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.pos_analytics import pos_date_format_profile as run
-
-    return run(read_input(spark, data_dir, "raw_pos_transactions"))
+    return PA.pos_date_format_profile(read_input(spark, data_dir, "raw_pos_transactions"))
 
 
 def infer_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.pos_analytics import infer_date_order as run
-
-    return run(read_input(spark, data_dir, "raw_pos_transactions"))
+    return PA.infer_date_order(read_input(spark, data_dir, "raw_pos_transactions"))
 
 
 def approx_pos_amount_quantiles_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.pos_analytics import approx_pos_amount_quantiles_by_outlet as run
-
-    return run(_pos(spark, data_dir))
+    return PA.approx_pos_amount_quantiles_by_outlet(_pos(spark, data_dir))
 
 
 def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.pos_analytics import approx_top_items as run
-
-    return run(_pos(spark, data_dir))
+    return PA.approx_top_items(_pos(spark, data_dir))
 
 
 # ---- marketing analytics -------------------------------------------------------------
@@ -414,77 +349,53 @@ def _marketing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marketing_funnel_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.marketing_analytics import marketing_funnel_by_platform as run
-
-    return run(_marketing(spark, data_dir))
+    return MA.marketing_funnel_by_platform(_marketing(spark, data_dir))
 
 
 def campaign_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.marketing_analytics import campaign_running_spend as run
-
-    return run(_marketing(spark, data_dir))
+    return MA.campaign_running_spend(_marketing(spark, data_dir))
 
 
 def marketing_vs_actual_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.marketing_analytics import marketing_vs_actual_bookings as run
-
-    return run(_marketing(spark, data_dir), _bookings(spark, data_dir))
+    return MA.marketing_vs_actual_bookings(_marketing(spark, data_dir), _bookings(spark, data_dir))
 
 
 def marketing_grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.marketing_analytics import marketing_grain_conflicts as run
-
-    return run(_marketing(spark, data_dir))
+    return MA.marketing_grain_conflicts(_marketing(spark, data_dir))
 
 
 def hotel_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.booking_analytics import room_nights_by_hotel_day as rooms
-    from starmart.plans.marketing_analytics import hotel_kpi_daily as run
-
-    return run(rooms(_bookings(spark, data_dir)), _pos(spark, data_dir), _marketing(spark, data_dir))
+    return MA.hotel_kpi_daily(BA.room_nights_by_hotel_day(_bookings(spark, data_dir)), _pos(spark, data_dir), _marketing(spark, data_dir))
 
 
 # ---- ingest --------------------------------------------------------------------------
 
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.ingest import load_files
-
-    return load_files(read_input(spark, data_dir, "feed_lines"), warehouse_root(spark, input_tag(data_dir), "ingest"))
+    return ING.load_files(read_input(spark, data_dir, "feed_lines"), warehouse_root(spark, input_tag(data_dir), "ingest"))
 
 
 def csv_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.ingest import load_with_quarantine
-
     target = warehouse_root(spark, input_tag(data_dir), "ingest_quarantine")
-    load_with_quarantine(read_input(spark, data_dir, "feed_lines"), target)
-    from starmart.plans.ingest import classify_lines
-
-    return classify_lines(read_input(spark, data_dir, "feed_lines"))
+    ING.load_with_quarantine(read_input(spark, data_dir, "feed_lines"), target)
+    return ING.classify_lines(read_input(spark, data_dir, "feed_lines"))
 
 
 # ---- incremental loads ---------------------------------------------------------------
 
 def booking_high_water_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first load (no stored mark): every booking with a readable creation date."""
-    from starmart.plans.incremental import ingest_new_bookings
-
     state = warehouse_root(spark, input_tag(data_dir), "bookings_incremental")
-    return ingest_new_bookings(spark, read_input(spark, data_dir, "raw_bookings"), state, mark=None)
+    return INC.ingest_new_bookings(spark, read_input(spark, data_dir, "raw_bookings"), state, mark=None)
 
 
 def fact_bookings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.incremental import merge_booking_changes
-    from starmart.session import ensure_checkpoint_dir
-
     target, tables = _built_mart(spark, data_dir)
-    merged, rejects = merge_booking_changes(tables["fact_bookings"], tables["dim_date"],
+    merged, rejects = INC.merge_booking_changes(tables["fact_bookings"], tables["dim_date"],
                                             read_input(spark, data_dir, "booking_updates"))
     ensure_checkpoint_dir(spark)
     write_table(rejects, target, "booking_update_rejects")
     # Materialise the merge before replacing the table it was computed from.
     merged = merged.checkpoint()
-    from starmart.sources.tables import write_manifest
-
     # The stored fact no longer equals a plain build of the inputs.
     write_manifest(spark, target, "merged")
     write_table(merged.drop("last_change_id"), target, "fact_bookings")
@@ -495,49 +406,35 @@ def fact_bookings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- streams -------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    from starmart.session import ensure_checkpoint_dir
-
     root = warehouse_root(spark, input_tag(data_dir), "streams", name)
     checkpoints = ensure_checkpoint_dir(spark).rstrip("/")
     return root, f"{checkpoints}/streams/{input_tag(data_dir)}/{name}"
 
 
 def pos_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.streaming.dedupe import stream_source
-    from starmart.streaming.feeds import ingest_pos_stream, staged_pos
-
     root, checkpoint = _stream_dirs(spark, data_dir, "pos")
-    stream = stream_source(spark, data_dir, "raw_pos_transactions")
-    ingest_pos_stream(stream, root, checkpoint)
-    return staged_pos(spark, root, stream.schema)
+    stream = SD.stream_source(spark, data_dir, "raw_pos_transactions")
+    SF.ingest_pos_stream(stream, root, checkpoint)
+    return SF.staged_pos(spark, root, stream.schema)
 
 
 def pos_stream_hotel_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.streaming.feeds import hotel_daily_revenue
-
-    return hotel_daily_revenue(pos_stream_ingest(spark, data_dir))
+    return SF.hotel_daily_revenue(pos_stream_ingest(spark, data_dir))
 
 
 def marketing_stream_campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.streaming.dedupe import stream_source
-    from starmart.streaming.feeds import campaign_totals, ingest_marketing_stream, staged_marketing
-
     root, checkpoint = _stream_dirs(spark, data_dir, "marketing")
-    stream = stream_source(spark, data_dir, "raw_marketing_performance")
-    ingest_marketing_stream(stream, root, checkpoint)
-    return campaign_totals(staged_marketing(spark, root, stream.schema))
+    stream = SD.stream_source(spark, data_dir, "raw_marketing_performance")
+    SF.ingest_marketing_stream(stream, root, checkpoint)
+    return SF.campaign_totals(SF.staged_marketing(spark, root, stream.schema))
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starmart.plans.risk_model import cancellation_risk
-
     target = warehouse_root(spark, input_tag(data_dir), "scores")
-    write_table(cancellation_risk(_bookings(spark, data_dir)), target, "cancellation_risk")
+    write_table(RISK.cancellation_risk(_bookings(spark, data_dir)), target, "cancellation_risk")
     return read_table(spark, target, "cancellation_risk")
 
 
 def ingest_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Replace the four raw tables from ``<raw table>.csv`` files of a delivery folder."""
-    from starmart.sources.csv_files import raw_ingest as load
-
-    return load(spark, csv_dir, warehouse_root(spark, input_tag(csv_dir), "raw"))
+    return CSV.raw_ingest(spark, csv_dir, warehouse_root(spark, input_tag(csv_dir), "raw"))

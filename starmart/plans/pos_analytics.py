@@ -14,7 +14,10 @@ from starmart.plans import vocabulary as V
 from starmart.plans.reports import SUM_TYPE, stayed
 from starmart.plans.staging import RAW_POS_COLUMNS
 
-ZERO = F.lit(0).cast(MONEY)
+
+
+def zero_money() -> Column:
+    return F.lit(0).cast(MONEY)
 
 
 def money_sum(c: Column | str) -> Column:
@@ -80,7 +83,7 @@ def fb_attach_rate(stg_bookings: DataFrame, stg_pos: DataFrame) -> DataFrame:
 def top_items_by_outlet(stg_pos: DataFrame, top: int = 5) -> DataFrame:
     agg = stg_pos.where(F.col("outlet_name").isNotNull() & F.col("item_name").isNotNull()).groupBy(
         "outlet_name", "item_name"
-    ).agg(F.sum("quantity").alias("quantity"), F.coalesce(money_sum("total_amount"), ZERO).alias("revenue"))
+    ).agg(F.sum("quantity").alias("quantity"), F.coalesce(money_sum("total_amount"), zero_money()).alias("revenue"))
     w = Window.partitionBy("outlet_name").orderBy(F.col("revenue").desc())
     return agg.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= top)
 
@@ -89,7 +92,7 @@ def fb_category_pivot(stg_pos: DataFrame) -> DataFrame:
     cat = F.col("category")
 
     def part(cond: Column) -> Column:
-        return F.coalesce(money_sum(F.when(cond, F.col("total_amount"))), ZERO)
+        return F.coalesce(money_sum(F.when(cond, F.col("total_amount"))), zero_money())
 
     agg = stg_pos.where(F.col("transaction_date").isNotNull()).groupBy(
         "hotel_name", year_month("transaction_date").alias("year_month")
@@ -104,7 +107,7 @@ def fb_category_pivot(stg_pos: DataFrame) -> DataFrame:
 
 def payment_mix_by_hotel(stg_pos: DataFrame) -> DataFrame:
     agg = stg_pos.groupBy("hotel_name", "payment_method").agg(
-        F.count(F.lit(1)).alias("transactions"), F.coalesce(money_sum("total_amount"), ZERO).alias("amount")
+        F.count(F.lit(1)).alias("transactions"), F.coalesce(money_sum("total_amount"), zero_money()).alias("amount")
     )
     hotel_total = F.sum("amount").over(Window.partitionBy("hotel_name"))
     return agg.withColumn("share_of_amount", safe_ratio(F.col("amount"), hotel_total))
@@ -113,7 +116,7 @@ def payment_mix_by_hotel(stg_pos: DataFrame) -> DataFrame:
 def staff_sales_rank(stg_pos: DataFrame) -> DataFrame:
     agg = stg_pos.where(F.col("staff_id").isNotNull() & F.col("transaction_date").isNotNull()).groupBy(
         "hotel_name", year_month("transaction_date").alias("year_month"), "staff_id"
-    ).agg(F.count(F.lit(1)).alias("transactions"), F.coalesce(money_sum("total_amount"), ZERO).alias("revenue"))
+    ).agg(F.count(F.lit(1)).alias("transactions"), F.coalesce(money_sum("total_amount"), zero_money()).alias("revenue"))
     w = Window.partitionBy("hotel_name", "year_month").orderBy(F.col("revenue").desc())
     return agg.withColumn("rank", F.dense_rank().over(w).cast("int"))
 
