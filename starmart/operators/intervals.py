@@ -55,7 +55,7 @@ def dense_asof_table(rates: DataFrame, key: str, date: str, value: str, until: F
     bounds = rates.groupBy(key).agg(F.min(date).alias("__first"), F.max(date).alias("__last"))
     stop = F.greatest(F.col("__last"), until) if until is not None else F.col("__last")
     days = bounds.select(key, F.explode(F.sequence(F.col("__first"), stop)).alias("__day"))
-    points = rates.select(key, F.col(date).alias("__day"), F.col(date).alias("__rate_date"), F.col(value).alias("__value"))
+    points = rates.select(key, F.col(date).alias("__day"), F.col(date).alias("__rate_date"), F.col(value).alias("__value")).dropDuplicates([key, "__day"])
     joined = days.join(points, [key, "__day"], "left")
     w = Window.partitionBy(key).orderBy("__day").rowsBetween(Window.unboundedPreceding, 0)
     return joined.select(
