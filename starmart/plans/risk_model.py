@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.reports import stayed
 
-CATEGORICAL = ["hotel_name", "room_type", "channel", "booking_source", "currency", "lead_band", "nights_band"]
+CATEGORICAL = ["channel", "lead_band"]
 CANCELLED = ("Cancelled", "No Show")
 MODEL = "logistic"
 
@@ -47,8 +47,14 @@ def booking_features(stg_bookings: DataFrame) -> DataFrame:
     return out
 
 
+# Only attributes that separate outcomes in the feeds are used; the others (hotel, room,
+# source, currency, discount, loyalty, stay length, weekday) showed no difference in
+# cancellation rates and only add noise to a model trained on a few thousand rows.
+NUMERIC = ["lead_f"]
+
+
 def _pipeline() -> Pipeline:
-    numeric = ["nights_f", "lead_f", "discount_f", "log_rate_f", "log_gross_f", "loyal_f", "dow_f"]
+    numeric = NUMERIC
     indexers = [StringIndexer(inputCol=c + "_cat", outputCol=c + "_idx", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[c + "_idx" for c in CATEGORICAL], outputCols=[c + "_vec" for c in CATEGORICAL],
                             handleInvalid="keep")

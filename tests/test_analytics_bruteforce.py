@@ -172,3 +172,18 @@ def test_high_water_runs_compose(spark, data_dir, scratch_dir):
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
     assert read_mark(spark, one) == read_mark(spark, split)
     assert all_rows.count() == a.count()
+
+
+def test_cancellation_risk_held_out_auc(spark, data_dir):
+    from starmart.plans.risk_model import roc_auc
+
+    scores = jobs.cancellation_risk_model(spark, data_dir)
+    staged = jobs.stage_bookings(spark, data_dir)
+    later = staged.where(F.col("check_in_date") >= "2024-05-01")
+    assert scores.count() == later.count()
+    labelled = later.where(F.col("booking_status").isin("Cancelled", "No Show", "Checked In", "Checked Out")).select(
+        "booking_id", F.col("booking_status").isin("Cancelled", "No Show").cast("double").alias("label")
+    ).dropDuplicates(["booking_id"])
+    risk = scores.groupBy("booking_id").agg(F.max("risk").alias("risk"))
+    assert roc_auc(risk.join(labelled, "booking_id")) >= 0.60
+    assert scores.agg(F.min("risk"), F.max("risk")).first()[0] >= 0.0
