@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -222,13 +223,24 @@ def build_mart_from(spark: SparkSession, raw_dir: str, target: str, run_ts: dt.d
     return counts
 
 
+_BUILD_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _build_lock(target: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _BUILD_LOCKS.setdefault(target, threading.Lock())
+
+
 def ensure_mart(spark: SparkSession, raw_dir: str, target: str) -> dict[str, DataFrame]:
     """The stored mart built from ``raw_dir``: reused when the manifest matches the current
-    input files, rebuilt otherwise."""
-    fingerprint = files_fingerprint(spark, [table_path(raw_dir, n + ".parquet") for n in RAW_TABLES])
-    if read_manifest(spark, target) != fingerprint:
-        build_mart_from(spark, raw_dir, target)
-    return stored_tables(spark, target)
+    input files, rebuilt otherwise. Jobs of one application sharing a target wait for one
+    another instead of rebuilding it concurrently."""
+    with _build_lock(target):
+        fingerprint = files_fingerprint(spark, [table_path(raw_dir, n + ".parquet") for n in RAW_TABLES])
+        if read_manifest(spark, target) != fingerprint:
+            build_mart_from(spark, raw_dir, target)
+        return stored_tables(spark, target)
 
 
 def stored_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
