@@ -42,12 +42,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """True when a committed copy of the table exists (Spark writes ``_SUCCESS`` on commit)."""
-    hpath, fs = _hadoop_fs(spark, table_path(root, name) + "/_SUCCESS")
-    return bool(fs.exists(hpath))
-
-
 def warehouse_root(spark: SparkSession, *parts: str) -> str:
     """Folder for tables this library writes: ``starmart.warehouse.dir`` if set, else
     ``<spark.sql.warehouse.dir>/starmart``, with ``parts`` appended."""

@@ -9,7 +9,7 @@ from starmart.functions.keys import literal_key
 from starmart.plans import build as B
 from starmart.plans import reports as R
 from starmart.plans.marts import dim_customer
-from starmart.plans.staging import stage_bookings, stage_customers, stage_marketing_performance, stage_pos_transactions
+from starmart.plans.staging import stage_bookings, stage_customers, stage_pos_transactions
 from starmart.sources.schemas import RAW_BOOKINGS, RAW_CUSTOMERS, RAW_MARKETING_PERFORMANCE, RAW_POS_TRANSACTIONS, struct_of
 
 RUN = dt.datetime(2024, 7, 1)
