@@ -102,6 +102,20 @@ def test_connected_components_matches_union_find(spark):
     assert {r.node: r.component for r in got.collect()} == expect
 
 
+def test_connected_components_long_chain(spark):
+    # A path of 300 nodes where each link joins two neighbours; propagation alone would
+    # need 300 rounds.
+    nodes = [f"n{i:04d}" for i in range(300)]
+    order = list(reversed(nodes))
+    links = [(order[i], f"l{i}") for i in range(299)] + [(order[i + 1], f"l{i}") for i in range(299)]
+    got = connected_components(
+        spark.createDataFrame([(n,) for n in nodes], "node string"),
+        spark.createDataFrame(links, "node string, link string"),
+        max_iterations=40,
+    )
+    assert {r.component for r in got.collect()} == {"n0000"}
+
+
 def test_dense_asof_matches_brute_force(spark):
     rates = [("USD", dt.date(2024, 1, 2), 1.0), ("USD", dt.date(2024, 1, 5), 2.0), ("EUR", dt.date(2024, 1, 3), 3.0)]
     df = spark.createDataFrame(rates, "currency string, rate_date date, rate_to_idr double")
