@@ -190,12 +190,28 @@ def _write_layer(spark: SparkSession, frames: Mapping[str, DataFrame], target: s
 def build_mart(spark: SparkSession, raw: Mapping[str, DataFrame], target: str,
                run_ts: dt.datetime | None = None) -> DataFrame:
     """Rebuild every staged and mart table under ``target``; one row per mart table with its
-    row count (taken from the written files)."""
+    row count (taken from the written files).
+
+    Each table is written by its own Spark job as soon as the tables it is built from are
+    written (``UPSTREAM``), so independent branches (the calendar, customers, campaigns)
+    do not wait for the largest feed's staging.
+    """
     run_ts = run_ts or now_utc()
-    tables: dict[str, DataFrame] = dict(_write_layer(spark, stage_all(raw), target))
-    for layer in (M.DIMENSIONS, M.FACTS):
-        frames = {name: build_table(spark, name, tables, run_ts) for name in layer}
-        tables.update(_write_layer(spark, frames, target))
+    staged = stage_all(raw)
+    futures: dict = {}
+
+    def build_after(name: str) -> DataFrame:
+        inputs = {up: futures[up].result() for up in UPSTREAM[name]}
+        return _write_read(spark, build_table(spark, name, inputs, run_ts), target, name)
+
+    # One thread per table: a table's thread waits for its inputs, so every table must be
+    # able to start.
+    with ThreadPoolExecutor(max_workers=len(staged) + len(MART_TABLES)) as pool:
+        for stg, df in staged.items():
+            futures[stg] = pool.submit(_write_read, spark, df, target, stg)
+        for name in MART_TABLES:
+            futures[name] = pool.submit(build_after, name)
+        tables = {name: f.result() for name, f in futures.items()}
     return row_counts(spark, {name: tables[name] for name in MART_TABLES})
 
 
