@@ -113,6 +113,7 @@ def adr_by_hotel_month(stg_bookings: DataFrame) -> DataFrame:
 
 
 def cancellation_rate_by_hotel_month(stg_bookings: DataFrame) -> DataFrame:
+    """Cancellation and no-show counts and rates per hotel and check-in month (NULLs are groups of their own)."""
     agg = stg_bookings.groupBy("hotel_name", year_month("check_in_date").alias("year_month")).agg(
         F.count(F.lit(1)).alias("bookings"),
         F.count_if(F.col("booking_status") == "Cancelled").alias("cancelled"),
@@ -144,6 +145,7 @@ def booking_lead_time_by_channel(stg_bookings: DataFrame) -> DataFrame:
 
 
 def length_of_stay_histogram(stg_bookings: DataFrame) -> DataFrame:
+    """Bookings per hotel and stay-length bucket (1-13 nights, 14 for longer, 0 for missing or invalid) with each bucket's share of the hotel."""
     nights = F.col("nights")
     bucket = F.when(nights.isNull() | (nights < 1), F.lit(0)).when(nights >= 14, F.lit(14)).otherwise(nights)
     agg = stg_bookings.groupBy("hotel_name", bucket.cast("long").alias("nights_bucket")).agg(F.count(F.lit(1)).alias("bookings"))
@@ -151,6 +153,7 @@ def length_of_stay_histogram(stg_bookings: DataFrame) -> DataFrame:
 
 
 def channel_mix_by_month(stg_bookings: DataFrame) -> DataFrame:
+    """Bookings per check-in month and channel, the channel's share of the month and its dense rank."""
     agg = stg_bookings.where(F.col("check_in_date").isNotNull()).groupBy(
         year_month("check_in_date").alias("year_month"), "channel"
     ).agg(F.count(F.lit(1)).alias("bookings"))
@@ -162,6 +165,7 @@ def channel_mix_by_month(stg_bookings: DataFrame) -> DataFrame:
 
 
 def discount_leakage_by_source(stg_bookings: DataFrame) -> DataFrame:
+    """Revenue given away as discounts per booking source: gross, net, their difference and the mean discount."""
     both = F.col("gross_revenue_idr").isNotNull() & F.col("net_revenue_idr").isNotNull()
     return stg_bookings.groupBy("booking_source").agg(
         F.count(F.lit(1)).alias("bookings"),
@@ -173,6 +177,7 @@ def discount_leakage_by_source(stg_bookings: DataFrame) -> DataFrame:
 
 
 def currency_exposure(raw_bookings: DataFrame) -> DataFrame:
+    """Booking revenue per original currency, how many totals were imputed, and each currency's share of gross IDR revenue."""
     from starmart.plans.staging import stage_bookings
 
     s = stage_bookings(raw_bookings, extra=["TotalRevenue_IDR"])

@@ -66,6 +66,7 @@ def top_guests_per_hotel(dim_customer: DataFrame, dim_hotel: DataFrame, fact_boo
 
 
 def loyalty_tier_distribution(dim_customer: DataFrame) -> DataFrame:
+    """Customers per loyalty tier within each nationality, with the tier's share of the nationality."""
     agg = _real_customers(dim_customer).groupBy("nationality", "loyalty_tier").agg(F.count(F.lit(1)).alias("customers"))
     return agg.withColumn("share", _share("customers", "nationality"))
 
@@ -100,6 +101,7 @@ def customer_duplicate_profiles(stg_customers: DataFrame) -> DataFrame:
 
 
 def invalid_email_customers(stg_customers: DataFrame) -> DataFrame:
+    """Distinct (customer, cleaned e-mail) pairs whose e-mail fails validation, with the first reason that applies."""
     e = F.col("email")
     reason = (
         F.when(e.isNull() | (e == ""), F.lit("missing"))

@@ -17,10 +17,12 @@ from starmart.plans.staging import RAW_POS_COLUMNS
 
 
 def zero_money() -> Column:
+    """Money zero, for sums that must be 0 rather than NULL when empty."""
     return F.lit(0).cast(MONEY)
 
 
 def money_sum(c: Column | str) -> Column:
+    """Exact decimal sum of a money column; NULL when all values are NULL."""
     col = F.col(c) if isinstance(c, str) else c
     return F.sum(col.cast(SUM_TYPE)).cast(MONEY)
 
@@ -55,6 +57,7 @@ def stay_spend(stg_bookings: DataFrame, stg_pos: DataFrame) -> DataFrame:
 
 
 def fb_spend_during_stay(stg_bookings: DataFrame, stg_pos: DataFrame) -> DataFrame:
+    """Per stay with at least one purchase: POS lines of that guest at that hotel dated within the stay, and their amount."""
     s = stay_spend(stg_bookings, stg_pos).where(F.col("pos_lines") > 0)
     return s.select(
         "booking_id", "hotel_name", "customer_id", "check_in_date",
@@ -64,6 +67,7 @@ def fb_spend_during_stay(stg_bookings: DataFrame, stg_pos: DataFrame) -> DataFra
 
 
 def fb_attach_rate(stg_bookings: DataFrame, stg_pos: DataFrame) -> DataFrame:
+    """Per hotel: stays, stays with a purchase during the stay, the attach rate and the mean spend of attached stays."""
     s = stay_spend(stg_bookings, stg_pos)
     attached = F.coalesce(F.col("pos_lines"), F.lit(0)) > 0
     with_spend = attached & F.col("fb_spend").isNotNull()
@@ -81,6 +85,7 @@ def fb_attach_rate(stg_bookings: DataFrame, stg_pos: DataFrame) -> DataFrame:
 
 
 def top_items_by_outlet(stg_pos: DataFrame, top: int = 5) -> DataFrame:
+    """Items ranked by revenue within each outlet (rank with gaps; ties may give more than ``top`` rows)."""
     agg = stg_pos.where(F.col("outlet_name").isNotNull() & F.col("item_name").isNotNull()).groupBy(
         "outlet_name", "item_name"
     ).agg(F.sum("quantity").alias("quantity"), F.coalesce(money_sum("total_amount"), zero_money()).alias("revenue"))
@@ -89,6 +94,7 @@ def top_items_by_outlet(stg_pos: DataFrame, top: int = 5) -> DataFrame:
 
 
 def fb_category_pivot(stg_pos: DataFrame) -> DataFrame:
+    """Monthly POS sales per hotel with one column per category (food, beverage, dessert, other) and their total."""
     cat = F.col("category")
 
     def part(cond: Column) -> Column:
@@ -106,6 +112,7 @@ def fb_category_pivot(stg_pos: DataFrame) -> DataFrame:
 
 
 def payment_mix_by_hotel(stg_pos: DataFrame) -> DataFrame:
+    """Transactions and amount per hotel and payment method, with the method's share of the hotel's amount."""
     agg = stg_pos.groupBy("hotel_name", "payment_method").agg(
         F.count(F.lit(1)).alias("transactions"), F.coalesce(money_sum("total_amount"), zero_money()).alias("amount")
     )
@@ -114,6 +121,7 @@ def payment_mix_by_hotel(stg_pos: DataFrame) -> DataFrame:
 
 
 def staff_sales_rank(stg_pos: DataFrame) -> DataFrame:
+    """Monthly transactions and revenue per staff member within each hotel, dense-ranked by revenue."""
     agg = stg_pos.where(F.col("staff_id").isNotNull() & F.col("transaction_date").isNotNull()).groupBy(
         "hotel_name", year_month("transaction_date").alias("year_month"), "staff_id"
     ).agg(F.count(F.lit(1)).alias("transactions"), F.coalesce(money_sum("total_amount"), zero_money()).alias("revenue"))
@@ -169,6 +177,7 @@ def date_shape(c: Column) -> Column:
 
 
 def pos_date_format_profile(raw_pos: DataFrame) -> DataFrame:
+    """Rows per shape of the raw POS date text and how many of them read as a date."""
     text = trim_text("transaction_date")
     rows = raw_pos.select(date_shape(text).alias("shape"), parse_by_shape("transaction_date", V.POS_DATE_SHAPES).alias("d"))
     agg = rows.groupBy("shape").agg(F.count(F.lit(1)).alias("rows"), F.count("d").alias("parsed"))
@@ -197,6 +206,7 @@ def infer_date_order(raw_pos: DataFrame) -> DataFrame:
 
 
 def approx_pos_amount_quantiles_by_outlet(stg_pos: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Line count and approximate 50th, 90th and 99th percentile of amounts per outlet (each value is one of the outlet's amounts)."""
     rows = stg_pos.where(F.col("outlet_name").isNotNull() & F.col("total_amount").isNotNull())
     q = F.percentile_approx(F.col("total_amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("outlet_name").agg(F.count(F.lit(1)).alias("lines"), q.alias("q")).select(

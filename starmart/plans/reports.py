@@ -22,6 +22,7 @@ def exact_sum(c: str | Column) -> Column:
 
 
 def stayed(status: str = "booking_status") -> Column:
+    """True for bookings whose guest actually stayed (checked in or out)."""
     return F.col(status).isin(*V.STAYED_STATUSES)
 
 
