@@ -24,7 +24,15 @@ from starmart.plans import risk_model as RISK
 from starmart.plans import staging as S
 from starmart.session import ensure_checkpoint_dir
 from starmart.sources import csv_files as CSV
-from starmart.sources.tables import input_tag, read_input, read_table, warehouse_root, write_manifest, write_table
+from starmart.sources.tables import (
+    input_tag,
+    materialize_view,
+    read_input,
+    read_table,
+    warehouse_root,
+    write_manifest,
+    write_table,
+)
 from starmart.streaming import dedupe as SD
 from starmart.streaming import feeds as SF
 
@@ -44,19 +52,25 @@ def lazy_mart(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 # ---- staging -------------------------------------------------------------------------
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.stage_customers(read_input(spark, data_dir, "raw_customers"))
+    """Staged customers, published as the view ``stg_customers``."""
+    return materialize_view(S.stage_customers(read_input(spark, data_dir, "raw_customers")), "stg_customers")
 
 
 def stage_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.stage_bookings(read_input(spark, data_dir, "raw_bookings"))
+    """Staged bookings, published as the view ``stg_bookings``."""
+    return materialize_view(S.stage_bookings(read_input(spark, data_dir, "raw_bookings")), "stg_bookings")
 
 
 def stage_pos_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.stage_pos_transactions(read_input(spark, data_dir, "raw_pos_transactions"))
+    """Staged POS lines, published as the view ``stg_pos_transactions``."""
+    staged = S.stage_pos_transactions(read_input(spark, data_dir, "raw_pos_transactions"))
+    return materialize_view(staged, "stg_pos_transactions")
 
 
 def stage_marketing_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.stage_marketing_performance(read_input(spark, data_dir, "raw_marketing_performance"))
+    """Staged marketing rows, published as the view ``stg_marketing_performance``."""
+    staged = S.stage_marketing_performance(read_input(spark, data_dir, "raw_marketing_performance"))
+    return materialize_view(staged, "stg_marketing_performance")
 
 
 # ---- mart build ----------------------------------------------------------------------
