@@ -452,3 +452,7 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Replace the four raw tables from ``<raw table>.csv`` files of a delivery folder."""
     return CSV.raw_ingest(spark, csv_dir, warehouse_root(spark, input_tag(csv_dir), "raw"))
+
+
+def pos_landing_delay_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PA.pos_landing_delay_by_outlet(read_input(spark, data_dir, "raw_pos_transactions"))

@@ -220,3 +220,24 @@ def approx_top_items(stg_pos: DataFrame, top: int = 10) -> DataFrame:
     top-k, not a global sort."""
     counts = stg_pos.where(F.col("item_name").isNotNull()).groupBy("item_name").agg(F.count(F.lit(1)).alias("approx_lines"))
     return counts.orderBy(F.col("approx_lines").desc(), F.col("item_name")).limit(top)
+
+
+def pos_landing_delay_by_outlet(raw_pos: DataFrame, grace_days: int = 2) -> DataFrame:
+    """Feed freshness per outlet: raw POS lines with a readable sale date, how many landed on
+    or after midnight UTC ``grace_days`` after the sale day (late, so left out of streaming
+    daily revenue), their share, and the largest delay in whole days. Every delivered copy
+    counts, since each one landed."""
+    rows = raw_pos.select(
+        trim_text("outlet_name").alias("outlet_name"),
+        parse_by_shape("transaction_date", V.POS_DATE_SHAPES).alias("sale_day"),
+        F.col("loaded_at"),
+    ).where(F.col("sale_day").isNotNull())
+    epoch = F.lit("1970-01-01").cast("date")
+    deadline = F.datediff(F.date_add("sale_day", grace_days), epoch).cast("long") * 86400
+    delay_days = F.floor((F.unix_timestamp("loaded_at") - F.datediff("sale_day", epoch).cast("long") * 86400) / 86400)
+    agg = rows.groupBy("outlet_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.unix_timestamp("loaded_at") >= deadline).alias("late_lines"),
+        F.max(delay_days).cast("long").alias("max_delay_days"),
+    )
+    return agg.select("outlet_name", "lines", "late_lines", safe_ratio("late_lines", "lines").alias("late_share"), "max_delay_days")
