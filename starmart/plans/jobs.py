@@ -420,9 +420,10 @@ def fact_bookings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- streams -------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder of a stream's change log and tables, and its checkpoint (offsets and state)
+    kept inside it, so that state and sink are always restarted together."""
     root = warehouse_root(spark, input_tag(data_dir), "streams", name)
-    checkpoints = ensure_checkpoint_dir(spark).rstrip("/")
-    return root, f"{checkpoints}/streams/{input_tag(data_dir)}/{name}"
+    return root, root + "/_checkpoint"
 
 
 def pos_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
