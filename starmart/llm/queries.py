@@ -9,7 +9,19 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import exact_dedup, piece_tokenizer, quality, source_mixing, toxicity, training, url_filter, warc_archive
+from starmart.llm import (
+    exact_dedup,
+    line_templates,
+    ngram_join,
+    piece_tokenizer,
+    quality,
+    source_mixing,
+    toxicity,
+    training,
+    url_filter,
+    warc_archive,
+    winnowing,
+)
 from starmart.llm.common import stored
 from starmart.sources.tables import read_input, warehouse_root
 
@@ -83,11 +95,32 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_digests(read_input(spark, data_dir, "documents"), tokenizer)
 
 
-def piece_digests(docs: DataFrame, tokenizer: piece_tokenizer.PieceTokenizer) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of the encoded documents."""
+def piece_digests(docs: DataFrame, tokenizer: piece_tokenizer.PieceTokenizer, *more: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of the encoded documents, and ``more``
+    of the columns ``ids, text``."""
     decoded = piece_tokenizer.decode_documents(piece_tokenizer.encode_documents(docs, tokenizer), tokenizer)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"), *more,
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree by 80% or more."""
+    return ngram_join.near_duplicates(read_input(spark, data_dir, "documents"))
+
+
+def drop_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without lines whose template recurs across documents."""
+    return line_templates.drop_recurring_lines(read_input(spark, data_dir, "documents"))
+
+
+def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of an edited form of each, with their likeness."""
+    rows = winnowing.edited_likeness(read_input(spark, data_dir, "documents"))
+    digest = lambda c: F.md5(F.concat_ws(",", F.col(c).cast("array<string>")))
+    return rows.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), digest("prints").alias("fingerprint"),
+        digest("edited_prints").alias("edited_fingerprint"), "near_edited", "near_next",
     )
