@@ -28,7 +28,7 @@ def parse_money(c: ColumnLike, token: str = "IDR") -> Column:
 
 def times_quantity(price: ColumnLike, quantity: ColumnLike) -> Column:
     """``price * quantity`` as money, without Spark cutting the scale of the product."""
-    return (_col(price).cast(MONEY_NARROW) * _col(quantity).cast("decimal(19,0)")).cast(MONEY)
+    return (_col(price).cast(MONEY_NARROW) * _col(quantity).cast("decimal(13,0)")).cast(MONEY)
 
 
 def divide_money(amount: ColumnLike, quantity: ColumnLike) -> Column:

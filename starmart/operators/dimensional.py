@@ -131,7 +131,7 @@ def lookup_key(
         # reducer. Give them distinct, never-matching keys spread over NULL_SPREAD values.
         probe = F.coalesce(
             F.col(fact_col),
-            F.concat(F.lit(NULL_KEY_PREFIX), (F.abs(F.xxhash64(*fact.columns)) % NULL_SPREAD).cast("string")),
+            F.concat(F.lit(NULL_KEY_PREFIX), F.pmod(F.xxhash64(*fact.columns), F.lit(NULL_SPREAD)).cast("string")),
         )
         probed = fact.withColumn("__lk_probe", probe)
         cond = (probed["__lk_probe"] == lk["__lk_natural"]) & probed[fact_col].isNotNull()

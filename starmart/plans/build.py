@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
-import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +27,12 @@ from starmart.plans.staging import (
 )
 from starmart.sources.tables import (
     files_fingerprint,
+    latest_run,
+    mark_complete,
+    new_run,
     read_input,
-    read_manifest,
     read_table,
     table_path,
-    write_manifest,
     write_table,
 )
 
@@ -225,38 +225,27 @@ def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
     return spark.createDataFrame([(n, int(counts.get(n, 0))) for n in tables], "table_name string, row_count bigint")
 
 
-BUILDING = "building"
+PUBLISHED = "_published"
 
 
-def build_mart_from(spark: SparkSession, raw_dir: str, target: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """``build_mart`` over the raw tables of a folder, recording the input fingerprint in the
-    target's manifest once every table is written (and clearing it while they are not)."""
-    fingerprint = files_fingerprint(spark, [table_path(raw_dir, n + ".parquet") for n in RAW_TABLES])
-    write_manifest(spark, target, BUILDING)
-    counts = build_mart(spark, read_raw(spark, raw_dir), target, run_ts)
-    counts = spark.createDataFrame(counts.collect(), counts.schema)
-    write_manifest(spark, target, fingerprint)
-    return counts
-
+def _runs(spark: SparkSession, raw_dir: str, root: str) -> str:
+    """Folder of the builds from the input files as they are now."""
+    return table_path(root, files_fingerprint(spark, [table_path(raw_dir, n + ".parquet") for n in RAW_TABLES]))
 
-_BUILD_LOCKS: dict[str, threading.Lock] = {}
-_LOCKS_GUARD = threading.Lock()
 
-
-def _build_lock(target: str) -> threading.Lock:
-    with _LOCKS_GUARD:
-        return _BUILD_LOCKS.setdefault(target, threading.Lock())
+def build_mart_from(spark: SparkSession, raw_dir: str, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """``build_mart`` over the raw tables of a folder, into a new run below ``root`` that
+    readers see once all of its tables are written."""
+    run = table_path(_runs(spark, raw_dir, root), new_run())
+    counts = build_mart(spark, read_raw(spark, raw_dir), run, run_ts)
+    mark_complete(spark, run, PUBLISHED)
+    return counts
 
 
-def ensure_mart(spark: SparkSession, raw_dir: str, target: str) -> dict[str, DataFrame]:
-    """The stored mart built from ``raw_dir``: reused when the manifest matches the current
-    input files, rebuilt otherwise. Jobs of one application sharing a target wait for one
-    another instead of rebuilding it concurrently."""
-    with _build_lock(target):
-        fingerprint = files_fingerprint(spark, [table_path(raw_dir, n + ".parquet") for n in RAW_TABLES])
-        if read_manifest(spark, target) != fingerprint:
-            build_mart_from(spark, raw_dir, target)
-        return stored_tables(spark, target)
+def published_mart(spark: SparkSession, raw_dir: str, root: str) -> dict[str, DataFrame] | None:
+    """The newest published mart of the current input files, if there is one."""
+    run = latest_run(spark, _runs(spark, raw_dir, root), PUBLISHED)
+    return stored_tables(spark, run) if run else None
 
 
 def stored_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:

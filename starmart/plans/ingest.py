@@ -83,7 +83,7 @@ def load_with_quarantine(feed_lines: DataFrame, target: str) -> DataFrame:
         table, ddl = FEEDS[feed]
         _write_rows(parsed.where(F.col("ok")), ddl, table_path(target, table))
     quarantine = parsed_quarantine(lines)
-    quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed").parquet(
+    quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(
         table_path(target, "quarantine")
     )
     return classify_lines(feed_lines)

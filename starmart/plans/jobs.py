@@ -22,16 +22,16 @@ from starmart.plans import pos_analytics as PA
 from starmart.plans import reports as R
 from starmart.plans import risk_model as RISK
 from starmart.plans import staging as S
-from starmart.session import ensure_checkpoint_dir
 from starmart.sources import csv_files as CSV
 from starmart.sources.tables import (
     input_tag,
+    latest_run,
     materialize_view,
+    new_run,
+    publish_table,
     read_input,
-    read_table,
+    table_path,
     warehouse_root,
-    write_manifest,
-    write_table,
 )
 from starmart.streaming import dedupe as SD
 from starmart.streaming import feeds as SF
@@ -41,7 +41,7 @@ from starmart.streaming import feeds as SF
 FIXED_RUN_TS = dt.datetime(2024, 7, 1, 0, 0, 0)
 
 
-def mart_target(spark: SparkSession, data_dir: str) -> str:
+def mart_root(spark: SparkSession, data_dir: str) -> str:
     return warehouse_root(spark, input_tag(data_dir), "mart")
 
 
@@ -76,26 +76,19 @@ def stage_marketing_performance(spark: SparkSession, data_dir: str) -> DataFrame
 # ---- mart build ----------------------------------------------------------------------
 
 def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.build_mart_from(spark, data_dir, mart_target(spark, data_dir))
+    return B.build_mart_from(spark, data_dir, mart_root(spark, data_dir))
 
 
-def _built_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Rebuild and replace one mart table. A dimension is built from its staged inputs; a
-    fact from the stored dimensions and staged tables of this input (built first when
-    missing or stale), so the keys it resolves are those of the stored dimensions."""
-    target = mart_target(spark, data_dir)
-    if name in M.DIMENSIONS:
-        tables = B.stage_all(B.read_raw(spark, data_dir))
-    else:
-        tables = stored_mart(spark, data_dir)
-    write_table(B.build_table(spark, name, tables, B.now_utc()), target, name)
-    return read_table(spark, target, name)
+def mart(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The mart that ``build_mart`` last published for these input files; without one, the same
+    tables straight from the raw feeds. Nothing is written."""
+    return B.published_mart(spark, data_dir, mart_root(spark, data_dir)) or lazy_mart(spark, data_dir)
 
 
-def stored_mart(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The mart as stored by ``build_mart`` for this input, rebuilt first when the input
-    files changed since (or were never built)."""
-    return B.ensure_mart(spark, data_dir, mart_target(spark, data_dir))
+def _built_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Build one mart table and publish it by itself."""
+    tables = B.stage_all(B.read_raw(spark, data_dir)) if name in M.DIMENSIONS else mart(spark, data_dir)
+    return publish_table(B.build_table(spark, name, tables, B.now_utc()), warehouse_root(spark, input_tag(data_dir), "tables"), name)
 
 
 def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +99,6 @@ def build_dim_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built_table(spark, data_dir, "dim_hotel")
 
 
-def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _built_table(spark, data_dir, "dim_date")
-
-
 def build_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built_table(spark, data_dir, "dim_product")
 
@@ -133,27 +122,27 @@ def build_fact_marketing_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- reports -------------------------------------------------------------------------
 
 def monthly_revenue_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = stored_mart(spark, data_dir)
+    t = mart(spark, data_dir)
     return R.monthly_revenue_by_hotel(t["fact_bookings"], t["dim_hotel"], t["dim_date"])
 
 
 def fb_spend_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = stored_mart(spark, data_dir)
+    t = mart(spark, data_dir)
     return R.fb_spend_per_booking(t["fact_bookings"], t["fact_pos_transactions"])
 
 
 def conversion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = stored_mart(spark, data_dir)
+    t = mart(spark, data_dir)
     return R.conversion_by_channel(t["fact_bookings"])
 
 
 def roas_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = stored_mart(spark, data_dir)
+    t = mart(spark, data_dir)
     return R.roas_by_campaign(t["fact_marketing_daily"], t["dim_campaign"])
 
 
 def revenue_rollup_hotel_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = stored_mart(spark, data_dir)
+    t = mart(spark, data_dir)
     return R.revenue_rollup_hotel_channel(t["fact_bookings"], t["dim_hotel"])
 
 
@@ -163,44 +152,39 @@ def hotel_revenue_mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- data checks over the built mart -------------------------------------------------
 
-def _built_mart(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, DataFrame]]:
-    return mart_target(spark, data_dir), stored_mart(spark, data_dir)
-
-
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    target, tables = _built_mart(spark, data_dir)
-    write_table(B.quality_report(tables), target, "quality_report")
-    return read_table(spark, target, "quality_report")
+    report = B.quality_report(mart(spark, data_dir))
+    return publish_table(report, warehouse_root(spark, input_tag(data_dir), "reports"), "quality_report")
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.gated_build(spark, B.read_raw(spark, data_dir), warehouse_root(spark, input_tag(data_dir), "gated_mart"))
+    """Each run writes a folder of its own, which lacks the tables that the gate blocks."""
+    return B.gated_build(spark, B.read_raw(spark, data_dir), warehouse_root(spark, input_tag(data_dir), "gated_mart", new_run()))
 
 
 def check_not_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, tables = _built_mart(spark, data_dir)
+    tables = mart(spark, data_dir)
     return Q.not_null_rows(tables, B.CHECKS, B.ROW_ID.__getitem__)
 
 
 def check_unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, tables = _built_mart(spark, data_dir)
+    tables = mart(spark, data_dir)
     return Q.unique_violation_rows(tables, B.CHECKS)
 
 
 def check_orphan_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, tables = _built_mart(spark, data_dir)
+    tables = mart(spark, data_dir)
     return Q.orphan_rows(tables, B.CHECKS, B.ROW_ID.__getitem__)
 
 
 # ---- booking analytics ---------------------------------------------------------------
 
 def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged bookings as stored by the mart build for this input."""
-    return stored_mart(spark, data_dir)["stg_bookings"]
+    return S.stage_bookings(read_input(spark, data_dir, "raw_bookings"))
 
 
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_mart(spark, data_dir)["stg_customers"]
+    return S.stage_customers(read_input(spark, data_dir, "raw_customers"))
 
 
 def repeat_guest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,21 +250,21 @@ def bookings_fx_asof_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- guest analytics -----------------------------------------------------------------
 
 def guest_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = stored_mart(spark, data_dir)
+    t = mart(spark, data_dir)
     return GA.guest_lifetime_value(t["dim_customer"], t["fact_bookings"], t["fact_pos_transactions"])
 
 
 def top_guests_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = stored_mart(spark, data_dir)
+    t = mart(spark, data_dir)
     return GA.top_guests_per_hotel(t["dim_customer"], t["dim_hotel"], t["fact_bookings"], t["fact_pos_transactions"])
 
 
 def loyalty_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GA.loyalty_tier_distribution(stored_mart(spark, data_dir)["dim_customer"])
+    return GA.loyalty_tier_distribution(mart(spark, data_dir)["dim_customer"])
 
 
 def nationality_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = stored_mart(spark, data_dir)
+    t = mart(spark, data_dir)
     return GA.nationality_revenue_share(t["fact_bookings"], t["dim_customer"])
 
 
@@ -297,15 +281,14 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = warehouse_root(spark, input_tag(data_dir), "history")
-    write_table(GA.customer_scd2_history(read_input(spark, data_dir, "customer_snapshots")), target, "customer_history")
-    return read_table(spark, target, "customer_history")
+    history = GA.customer_scd2_history(read_input(spark, data_dir, "customer_snapshots"))
+    return publish_table(history, warehouse_root(spark, input_tag(data_dir), "history"), "customer_history")
 
 
 # ---- POS analytics -------------------------------------------------------------------
 
 def _pos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_mart(spark, data_dir)["stg_pos_transactions"]
+    return S.stage_pos_transactions(read_input(spark, data_dir, "raw_pos_transactions"))
 
 
 def fb_spend_during_stay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,7 +342,7 @@ def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- marketing analytics -------------------------------------------------------------
 
 def _marketing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_mart(spark, data_dir)["stg_marketing_performance"]
+    return S.stage_marketing_performance(read_input(spark, data_dir, "raw_marketing_performance"))
 
 
 def marketing_funnel_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,18 +386,15 @@ def booking_high_water_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_bookings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    target, tables = _built_mart(spark, data_dir)
-    merged, rejects = INC.merge_booking_changes(tables["fact_bookings"], tables["dim_date"],
-                                            read_input(spark, data_dir, "booking_updates"))
-    ensure_checkpoint_dir(spark)
-    write_table(rejects, target, "booking_update_rejects")
-    # Materialise the merge before replacing the table it was computed from.
-    merged = merged.checkpoint()
-    # The stored fact no longer equals a plain build of the inputs.
-    write_manifest(spark, target, "merged")
-    write_table(merged.drop("last_change_id"), target, "fact_bookings")
-    return merged.select("booking_id", "booking_status", "check_out_date_key", "gross_revenue_idr",
-                         "net_revenue_idr", "last_change_id")
+    """Merge the change log into the stored ``merged_bookings``, which starts as the bookings
+    fact and outlasts rebuilds of the mart."""
+    root, tables = warehouse_root(spark, input_tag(data_dir), "tables"), mart(spark, data_dir)
+    before = latest_run(spark, table_path(root, "merged_bookings"))
+    fact = spark.read.parquet(before) if before else tables["fact_bookings"]
+    merged, rejects = INC.merge_booking_changes(fact, tables["dim_date"], read_input(spark, data_dir, "booking_updates"))
+    publish_table(rejects, root, "booking_update_rejects")
+    return publish_table(merged, root, "merged_bookings").select(
+        "booking_id", "booking_status", "check_out_date_key", "gross_revenue_idr", "net_revenue_idr", "last_change_id")
 
 
 # ---- streams -------------------------------------------------------------------------
@@ -445,9 +425,8 @@ def marketing_stream_campaign_totals(spark: SparkSession, data_dir: str) -> Data
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = warehouse_root(spark, input_tag(data_dir), "scores")
-    write_table(RISK.cancellation_risk(_bookings(spark, data_dir)), target, "cancellation_risk")
-    return read_table(spark, target, "cancellation_risk")
+    scores = RISK.cancellation_risk(_bookings(spark, data_dir))
+    return publish_table(scores, warehouse_root(spark, input_tag(data_dir), "scores"), "cancellation_risk")
 
 
 def ingest_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:

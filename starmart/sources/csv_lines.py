@@ -28,6 +28,9 @@ def raw_fields(line: Column) -> Column:
     """Array of the raw field texts of a line (quotes still on)."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
+# Spark also reads texts such as 12f and 1d as numbers.
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
 def unquote(field: Column) -> Column:
     """Field value: quotes removed and doubled quotes undone; the empty text is NULL."""
@@ -55,7 +58,7 @@ def parse_lines(lines: DataFrame, schema: StructType, line_col: str = "line") ->
     for v, field in zip(values, schema.fields):
         if isinstance(field.dataType, _NUMERIC):
             cast = v.try_cast(field.dataType)
-            bad_number = bad_number | (v.isNotNull() & cast.isNull())
+            bad_number = bad_number | (v.isNotNull() & (cast.isNull() | ~v.rlike(_NUMBER)))
             typed.append(cast)
         else:
             typed.append(v.cast(field.dataType))

@@ -1,14 +1,16 @@
 """Reading input tables and writing mart tables as Parquet.
 
-Every function takes explicit paths. Mart tables are replaced in full on each write
-(Spark's overwrite commits through a hidden temporary folder, so readers never see a mix of
-two runs), and are read back from storage so that downstream plans start from a short
-lineage with file statistics that the optimizer can size joins with.
+Every function takes explicit paths. Published tables are never overwritten: each run writes
+a new folder, which readers see once it is complete, so jobs that run at the same time don't
+disturb each other and a reader keeps the version that it started with. Runs that are no
+longer needed can be removed by age, as the storage's expiry rules do.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,31 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
     return path
 
 
+def new_run() -> str:
+    """Name of a new run's folder; names sort by time."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f-") + uuid.uuid4().hex[:8]
+
+
+def latest_run(spark: SparkSession, folder: str, mark: str = "_SUCCESS") -> str | None:
+    """Path of the newest complete run below ``folder``; complete runs hold ``mark``."""
+    hpath, fs = _hadoop_fs(spark, folder)
+    runs = sorted((s.getPath().toString() for s in fs.listStatus(hpath)), reverse=True) if fs.exists(hpath) else []
+    return next((r for r in runs if fs.exists(_hadoop_fs(spark, table_path(r, mark))[0])), None)
+
+
+def mark_complete(spark: SparkSession, run: str, mark: str) -> None:
+    """Publish the run in one step, by making the folder ``mark`` in it."""
+    hpath, fs = _hadoop_fs(spark, table_path(run, mark))
+    fs.mkdirs(hpath)
+
+
+def publish_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` as the newest run of table ``name`` under ``root``; returns it read back."""
+    path = table_path(table_path(root, name), new_run())
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` under ``name`` for SQL users without storing a copy."""
     df.createOrReplaceTempView(name)
@@ -79,24 +106,3 @@ def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
             entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.md5("\n".join(sorted(entries)).encode()).hexdigest()
 
-
-def write_manifest(spark: SparkSession, root: str, state: str) -> None:
-    """Record the state of the tables under ``root`` (an input fingerprint, or a marker) in
-    a small file, replaced in place."""
-    hpath, fs = _hadoop_fs(spark, table_path(root, "_manifest"))
-    out = fs.create(hpath, True)
-    try:
-        out.writeUTF(state)
-    finally:
-        out.close()
-
-
-def read_manifest(spark: SparkSession, root: str) -> str | None:
-    hpath, fs = _hadoop_fs(spark, table_path(root, "_manifest"))
-    if not fs.exists(hpath) or fs.getFileStatus(hpath).isDirectory():
-        return None
-    stream = fs.open(hpath)
-    try:
-        return stream.readUTF()
-    finally:
-        stream.close()

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import literal_key
+from starmart.plans import booking_analytics as BA
 from starmart.plans import build as B
 from starmart.plans import reports as R
 from starmart.plans.marts import dim_customer
@@ -171,3 +172,23 @@ def test_fb_per_booking_and_conversion(spark):
     assert fb == 150.0
     conv = {r.channel: (r.total, r.completion_pct) for r in R.conversion_by_channel(t["fact_bookings"]).collect()}
     assert conv["Walk-In"] == (16, 6.3)
+
+
+def test_products_of_money_keep_nine_decimals(spark):
+    row = pos_frame(spark, [{"pos_transaction_id": "T1", "quantity": 3, "unit_price": 1.123456789}])
+    assert stage_pos_transactions(row).first().total_amount == Decimal("3.370370367")
+
+
+def test_currency_exposure_counts_imputed_revenue(spark):
+    rows = [booking(BookingID="B1", Currency="usd", RatePerNight=10.0, nights=2, TotalRevenue_IDR=None),
+            booking(BookingID="B2", Currency="USD", TotalRevenue_IDR=84000.0), booking(BookingID="B3", Currency="IDR", TotalRevenue_IDR=600000.0)]
+    got = {r.currency: (r.bookings, r.imputed, r.gross_idr, r.share_gross) for r in BA.currency_exposure(frame(spark, RAW_BOOKINGS, rows)).collect()}
+    assert got == {"USD": (2, 1, 400000.0, 0.4), "IDR": (1, 0, 600000.0, 0.6)}
+
+
+def test_booking_repair_summary_counts_each_repair(spark):
+    rows = [booking(BookingID="B1", hotel_name="H", CheckInDate="2024-01-05", check_out_date="2024-01-01", nights=2, TotalRevenue_IDR=None, RatePerNight=5.0),
+            booking(BookingID="B2", hotel_name="H", CheckInDate="2024-01-05", check_out_date="2024-01-01", nights=None, TotalRevenue_IDR=None),
+            booking(BookingID="B3", hotel_name="H", CheckInDate="TBD", check_out_date=None, booking_status="pending", TotalRevenue_IDR=1.0)]
+    row = BA.booking_repair_summary(frame(spark, RAW_BOOKINGS, rows)).first()
+    assert (row.bookings, row.revenue_imputed, row.revenue_missing, row.checkout_repaired, row.checkout_unrepairable, row.checkin_unread) == (3, 1, 1, 1, 1, 1)
