@@ -89,6 +89,6 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     middle = judged.where("held").agg(*[
         F.avg(F.when(F.col("verdict") == v, F.col("score"))).alias(v) for v in ("allow", "block")
     ]).first()
-    limit = (middle.allow + middle.block) / 2 if None not in middle else float("inf")
+    limit = (middle.allow + middle.block) / 2 if None not in tuple(middle) else float("inf")
     own = F.when(F.col("score") > limit, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", own).alias("verdict"), "score")
