@@ -30,7 +30,8 @@ def parsed_lines(docs: DataFrame, least_words: int = 5, depth: int = 3) -> DataF
     masked = F.trim(F.regexp_replace(F.regexp_replace("content", "[0-9]+", "0"), WHITE_SPACE, " "))
     words = lines.select("doc_id", "line", F.split(masked, " ").alias("words")).where(F.size("words") >= least_words)
     width = F.ceil(F.size("words") / FIELDS).cast("int")
-    fields = F.transform(F.sequence(F.lit(0), F.lit(FIELDS - 1)), lambda i: F.hash(F.slice(F.col("words"), i * width + 1, width)))
+    field = lambda i: (F.pmod(F.hash(F.slice(F.col("words"), i * width + 1, width)), F.lit(1 << 16)) - (1 << 15)).cast("smallint")
+    fields = F.transform(F.sequence(F.lit(0), F.lit(FIELDS - 1)), field)
     return words.select(
         "doc_id", "line", F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf"), F.xxhash64("words").alias("whole"),
         F.slice(fields, F.lit(1), F.ceil(F.size("words") / width).cast("int")).alias("fields"))
