@@ -71,10 +71,14 @@ def _send(owners: int):
     return send
 
 
-def _shared(sent: pa.Table) -> pa.Table:
-    """How many shingles of each set, in the owner's range, occur in another set as well."""
-    column = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in sent[name].to_pylist()])
-    names, prints = np.repeat(column("sets", np.int64), column("counts", np.uint32)), column("prints", np.uint32)
+def _column(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, kind) for x in rows[name].to_pylist()])
+
+
+def _shared(sent: pa.Table, takers: int) -> pa.Table:
+    """How many shingles of each set, in the owner's range, occur in another set as well; packed
+    for the tasks that sum them up by set."""
+    names, prints = np.repeat(_column(sent, "sets", np.int64), _column(sent, "counts", np.uint32)), _column(sent, "prints", np.uint32)
     order = np.lexsort((names, prints))
     names, prints = names[order], prints[order]
     first = np.ones(len(names), bool)  # copies of a set count once
@@ -83,7 +87,16 @@ def _shared(sent: pa.Table) -> pa.Table:
     same = prints[1:] == prints[:-1]
     both = np.append(same, False) | np.append(False, same)
     found, counts = np.unique(names[both], return_counts=True)
-    return pa.table({"a": found, "shared": counts.astype(np.int64)})
+    taker = found % takers
+    to = np.unique(taker)
+    pack = lambda values: pa.array([values[taker == t].tobytes() for t in to], pa.binary())
+    return pa.table({"taker": pa.array(to, pa.int64()), "sets": pack(found), "counts": pack(counts.astype(np.int64))})
+
+
+def _total(parts: pa.Table) -> pa.Table:
+    """The shared shingles of each set over all ranges."""
+    names, place = np.unique(_column(parts, "sets", np.int64), return_inverse=True)
+    return pa.table({"a": names, "shared": np.bincount(place, _column(parts, "counts", np.int64), len(names)).astype(np.int64)})
 
 
 def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,8 +157,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     sketch = stored(texts.mapInArrow(_sketch, f"doc_id {kind}, n long, a long, b long"))
-    sent = texts.select("text").mapInArrow(_send(shuffle_partitions(docs.sparkSession)), "owner int, sets binary, counts binary, prints binary")
-    shared = sent.groupBy("owner").applyInArrow(_shared, "a long, shared long").groupBy("a").agg(F.sum("shared").alias("shared"))
+    owners = shuffle_partitions(docs.sparkSession)
+    sent = texts.select("text").mapInArrow(_send(owners), "owner int, sets binary, counts binary, prints binary")
+    parts = sent.groupBy("owner").applyInArrow(lambda rows: _shared(rows, owners), "taker long, sets binary, counts binary")
+    shared = parts.groupBy("taker").applyInArrow(_total, "a long, shared long")
     nodes = sketch.where("n > 0").groupBy("a", "b", "n").agg(F.min("doc_id").alias("node"))
     nodes = stored(nodes.join(shared, "a", "left").withColumn("open", F.coalesce(F.col("shared") * 5 >= F.col("n") * 4, F.lit(False))))
 
@@ -157,6 +172,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # the grams that a set has alone come first in its prefix
     prefix = F.size("own") - F.ceil(F.col("n") * 4 / 5).cast("int") + 1
     rare = ordered.where(prefix > 0).select("node", F.explode(F.slice("own", F.lit(1), prefix)).alias("g")).select("node", F.col("g.gram").alias("link"))
+    rare = stored(rare)
     clusters = connected_components(rare.select("node"), rare)
 
     rows = sets.join(clusters, "node")
@@ -164,7 +180,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = rows.join(parts.where("members > 1"), "component").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     rows = rows.select("component", "node", "grams", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     rows = rows.select("component", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "node", "grams")
-    links = rows.groupBy("component", "i", "j").applyInArrow(_join, f"node {kind}, link string")
+    links = stored(rows.groupBy("component", "i", "j").applyInArrow(_join, f"node {kind}, link string"))
     found = connected_components(links.select("node"), links)
 
     named = nodes.join(found, "node", "left").select("a", "b", "n", F.coalesce("component", "node").alias("component"))
