@@ -25,8 +25,13 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 NONE = np.iinfo(np.int32).max
 _OTHER = 1 << 24  # symbols from here on are characters outside the vocabulary
-_CACHED_WORDS = 600_000
-_SLICE = 2_000_000  # characters encoded at a time
+_CACHED_WORDS = 200_000
+_SLICE = 500_000  # characters encoded at a time
+_ROWS = 500  # rows that a task hands on at a time
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(k, _ROWS) for batch in batches for k in range(0, len(batch), _ROWS))
 
 
 class PieceTokenizer:
@@ -181,7 +186,7 @@ def encode_documents(docs: DataFrame, tokenizer: PieceTokenizer, id_col: str = "
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             ids = tokenizer.encode([t or "" for t in batch.column(1).to_pylist()])
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
@@ -195,10 +200,8 @@ def decode_documents(encoded: DataFrame, tokenizer: PieceTokenizer) -> DataFrame
     id_type = encoded.schema["doc_id"].dataType.simpleString()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts: list[str] = []
-            for k in range(0, len(batch), 500):
-                texts += tokenizer.decode([ids or [] for ids in batch.column(1)[k : k + 500].to_pylist()])
+        for batch in _parts(batches):
+            texts = tokenizer.decode([ids or [] for ids in batch.column(1).to_pylist()])
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {id_type}, ids array<int>, text string")
