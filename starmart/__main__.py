@@ -14,7 +14,7 @@ from starmart.session import get_session
 JOBS = sorted(
     name for name, fn in vars(jobs).items()
     if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == jobs.__name__
-    and name not in {"mart_root", "lazy_mart", "mart"}
+    and name not in {"mart_root", "mart"}
 )
 
 

@@ -62,7 +62,7 @@ def check_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Da
     single aggregation over the tagged union of the checked columns; relationship checks
     against the same parent column share one anti-join.
     """
-    spark = next(iter(tables.values())).sparkSession
+    spark = tables[checks[0].table].sparkSession
     indexed = list(enumerate(checks))
     parts: list[DataFrame] = []
     by_table: dict[str, list[tuple[int, Check]]] = {}

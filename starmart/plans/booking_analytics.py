@@ -16,6 +16,7 @@ from starmart.operators.ranking import count_ranked_below, exact_median
 from starmart.plans import vocabulary as V
 from starmart.plans.reports import exact_sum, stayed
 from starmart.plans.staging import stage_bookings
+from starmart.session import ensure_checkpoint_dir
 
 OCCUPYING_STATUSES = ("Confirmed", "Checked In", "Checked Out")
 DIGITAL_CHANNELS = ("Online", "Ota", "Direct")
@@ -43,6 +44,7 @@ def customer_rfm_segments(stg_bookings: DataFrame, as_of: dt.date = dt.date(2024
     A score is ``1 + floor(5 * W / N)`` with W the guests strictly worse on that measure, so
     ties share a score. W is computed by a distributed rank, not a single-partition window.
     """
+    ensure_checkpoint_dir(stg_bookings.sparkSession)
     rows = stg_bookings.where(stayed() & F.col("customer_id").isNotNull() & F.col("check_in_date").isNotNull())
     per = rows.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.max("check_in_date")).alias("recency_days"),
@@ -236,6 +238,7 @@ FX_CURRENCIES = ("USD", "SGD", "AUD", "EUR")
 def bookings_fx_asof_revenue(stg_bookings: DataFrame, fx_rates: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Revalue foreign-currency bookings at the daily rate in force on their creation date
     (the latest rate dated on or before it)."""
+    ensure_checkpoint_dir(stg_bookings.sparkSession)
     rows = stg_bookings.where(
         F.col("currency").isin(*FX_CURRENCIES) & F.col("rate_per_night").isNotNull()
         & F.col("nights").isNotNull() & F.col("booking_created_at").isNotNull()

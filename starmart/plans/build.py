@@ -25,6 +25,7 @@ from starmart.plans.staging import (
     stage_marketing_performance,
     stage_pos_transactions,
 )
+from starmart.session import ensure_checkpoint_dir
 from starmart.sources.tables import (
     files_fingerprint,
     latest_run,
@@ -155,6 +156,25 @@ def lazy_mart(spark: SparkSession, raw: Mapping[str, DataFrame], run_ts: dt.date
     return tables
 
 
+class MartOnDemand(dict):
+    """Staged and mart tables by name, each built when it is first asked for, with those that it
+    needs. They are kept in the session's checkpoint folder, where no other job sees them."""
+
+    def __init__(self, spark: SparkSession, raw: Mapping[str, DataFrame], run_ts: dt.datetime):
+        super().__init__()
+        ensure_checkpoint_dir(spark)
+        self.spark, self.raw, self.run_ts = spark, raw, run_ts
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name in STAGED:
+            source, stage = STAGED[name]
+            table = stage(self.raw[source])
+        else:
+            table = build_table(self.spark, name, self, self.run_ts)
+        self[name] = table.checkpoint()
+        return self[name]
+
+
 def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 

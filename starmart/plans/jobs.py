@@ -45,10 +45,6 @@ def mart_root(spark: SparkSession, data_dir: str) -> str:
     return warehouse_root(spark, input_tag(data_dir), "mart")
 
 
-def lazy_mart(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return B.lazy_mart(spark, B.read_raw(spark, data_dir), FIXED_RUN_TS)
-
-
 # ---- staging -------------------------------------------------------------------------
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +76,10 @@ def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The mart that ``build_mart`` last published for these input files; without one, the same
-    tables straight from the raw feeds. Nothing is written."""
-    return B.published_mart(spark, data_dir, mart_root(spark, data_dir)) or lazy_mart(spark, data_dir)
+    """The mart that ``build_mart`` last published for these input files; without one, the tables
+    that the job asks for, built from the raw feeds for this job alone."""
+    published = B.published_mart(spark, data_dir, mart_root(spark, data_dir))
+    return published or B.MartOnDemand(spark, B.read_raw(spark, data_dir), FIXED_RUN_TS)
 
 
 def _built_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
