@@ -1,7 +1,7 @@
 """The mart build: raw feeds -> staged tables -> five dimensions -> three facts, plus the
 47 declared data checks and a quality gate between the layers.
 
-``lazy_mart`` gives all twelve tables as lazy DataFrames (for reports that do not need the
+``lazy_mart`` gives all twelve tables as lazy DataFrames (for callers that do not need the
 stored copy). ``build_mart`` writes them, layer by layer, each table replaced in full and
 read back before the next layer uses it: that cuts the lineage, lets the optimizer size
 dimension joins from file statistics, and makes a rerun after a failure rebuild the same
