@@ -94,9 +94,11 @@ def check_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Da
                 F.lit(i).alias("check_id"), F.col(c.column).cast("string").alias("__k"))
             for i, c in group
         ])
+        # A key that many rows share is looked up once.
+        children = children.groupBy("check_id", "__k").agg(F.count(F.lit(1)).alias("rows"))
         keys = tables[ptable].select(F.col(pcol).cast("string").alias("__k")).where(F.col("__k").isNotNull())
         orphans = children.join(keys, "__k", "left_anti")
-        parts.append(orphans.groupBy("check_id").agg(F.count(F.lit(1)).alias("failures")))
+        parts.append(orphans.groupBy("check_id").agg(F.sum("rows").alias("failures")))
     found = _union([p.select("check_id", F.col("failures").cast("long")) for p in parts])
     catalog = spark.createDataFrame(
         [(i, c.table, c.column, c.kind, c.parent) for i, c in indexed],

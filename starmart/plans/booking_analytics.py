@@ -193,7 +193,7 @@ def room_nights_by_hotel_day(stg_bookings: DataFrame) -> DataFrame:
     room every night from check-in to the night before check-out."""
     stays = stg_bookings.where(
         F.col("booking_status").isin(*OCCUPYING_STATUSES) & F.col("hotel_name").isNotNull()
-        & F.col("check_in_date").isNotNull() & F.col("check_out_date").isNotNull()
+        & (F.col("check_out_date") > F.col("check_in_date"))
     ).select(
         "hotel_name", "check_in_date", "check_out_date",
         (F.coalesce(F.col("net_revenue_idr"), F.lit(0.0)) / F.datediff("check_out_date", "check_in_date")).alias("nightly"),
@@ -235,23 +235,20 @@ def approx_distinct_guests_by_hotel_month(stg_bookings: DataFrame, rsd: float =
 FX_CURRENCIES = ("USD", "SGD", "AUD", "EUR")
 
 
-def bookings_fx_asof_revenue(stg_bookings: DataFrame, fx_rates: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def bookings_fx_asof_revenue(stg_bookings: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Revalue foreign-currency bookings at the daily rate in force on their creation date
-    (the latest rate dated on or before it)."""
-    ensure_checkpoint_dir(stg_bookings.sparkSession)
+    (the latest rate dated on or before it).
+
+    The daily table ends with the last rate; later bookings look up that day, so it never
+    outgrows the span of the rates."""
+    last = fx_rates.agg(F.max("rate_date")).first()[0]
     rows = stg_bookings.where(
         F.col("currency").isin(*FX_CURRENCIES) & F.col("rate_per_night").isNotNull()
         & F.col("nights").isNotNull() & F.col("booking_created_at").isNotNull()
     )
-    until = rows.agg(F.max("booking_created_at")).first()[0]
-    dense = dense_asof_table(fx_rates, "currency", "rate_date", "rate_to_idr",
-                             F.lit(until) if until is not None else None).checkpoint()
-    # The dense table has one row per currency and day of the covered span; broadcast it only
-    # when that span is small enough, otherwise fall back to a shuffled join.
-    lookup = F.broadcast(dense) if dense.count() <= max_broadcast_rows else dense
-    joined = rows.join(
-        lookup, (rows["currency"] == lookup["currency"]) & (rows["booking_created_at"] == lookup["day"]), "left"
-    )
+    lookup = dense_asof_table(fx_rates, "currency", "rate_date", "rate_to_idr", F.lit(last).cast("date"))
+    asked = F.least(rows["booking_created_at"], F.lit(last).cast("date"))
+    joined = rows.join(lookup, (rows["currency"] == lookup["currency"]) & (asked == lookup["day"]), "left")
     return joined.select(
         "booking_id", rows["currency"], "booking_created_at", "rate_date",
         F.col("value").alias("fx_rate"),

@@ -74,10 +74,11 @@ def loyalty_tier_distribution(dim_customer: DataFrame) -> DataFrame:
 def nationality_revenue_share(fact_bookings: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Net booking revenue by guest nationality; guest-key bookings have no nationality."""
     nat = _real_customers(dim_customer).select("customer_key", "nationality")
-    joined = fact_bookings.select("customer_key", "net_revenue_idr").join(nat, "customer_key", "left")
-    agg = joined.groupBy("nationality").agg(
-        F.count(F.lit(1)).alias("bookings"),
-        F.coalesce(F.sum(F.col("net_revenue_idr").cast(SUM_TYPE)), F.lit(0).cast(SUM_TYPE)).alias("net"),
+    per_guest = fact_bookings.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("bookings"), F.sum(F.col("net_revenue_idr").cast(SUM_TYPE)).alias("net"))
+    agg = per_guest.join(nat, "customer_key", "left").groupBy("nationality").agg(
+        F.sum("bookings").alias("bookings"),
+        F.coalesce(F.sum("net").cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE)).alias("net"),
     )
     return agg.select(
         "nationality", "bookings", F.col("net").cast("double").alias("net_revenue"),

@@ -1,9 +1,9 @@
 """Incremental loads: append bookings past a stored high-water mark, and merge the booking
 change log into the bookings fact.
 
-Both are written so that a rerun, or a restart after a failure, gives the same stored
-state: loaded rows are written to a partition named after the mark they advance to (and
-replaced, not appended, when written again), and the mark is stored only after its rows.
+Both are written so that a rerun, or a restart after a failure, gives the same stored state.
+Loaded bookings are partitioned by creation day and the mark is stored only after its rows, so
+a restart replaces the days past the mark instead of adding their rows twice.
 """
 
 from __future__ import annotations
@@ -12,61 +12,66 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from starmart.functions.dates import parse_iso_date, repair_end_date
 from starmart.functions.text import trim_text
 from starmart.plans.staging import booking_status, net_revenue
-from starmart.sources.tables import table_path
+from starmart.sources.tables import latest_run, mark_complete, new_run, publish_table, table_path
 
 UNSET = object()
+# Made in the folder of a stored table once its first load is whole.
+LOADED = "_loaded"
 
 
 def read_mark(spark: SparkSession, state_root: str) -> dt.date | None:
     """The stored high-water mark, or None when nothing was loaded yet."""
-    path = table_path(state_root, "_mark")
-    try:
-        row = spark.read.parquet(path).agg(F.max("mark")).first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-    return row[0] if row else None
+    load = latest_run(spark, state_root, LOADED)
+    return _mark_of(spark, load) if load else None
 
 
-def write_mark(spark: SparkSession, state_root: str, mark: dt.date) -> None:
-    spark.createDataFrame([(mark,)], "mark date").coalesce(1).write.mode("overwrite").parquet(table_path(state_root, "_mark"))
+def _mark_of(spark: SparkSession, load: str) -> dt.date | None:
+    return spark.read.parquet(latest_run(spark, table_path(load, "mark"))).first()["mark"]
+
+
+def stored_bookings(spark: SparkSession, state_root: str) -> DataFrame:
+    """Every booking loaded up to the stored mark, with its ``created_day``."""
+    load = latest_run(spark, state_root, LOADED)
+    return spark.read.parquet(table_path(load, "raw_bookings")).where(F.col("created_day") <= F.lit(_mark_of(spark, load)))
 
 
 def ingest_new_bookings(spark: SparkSession, raw_bookings: DataFrame, state_root: str, mark=UNSET) -> DataFrame:
     """Append raw bookings created strictly after the high-water mark, then advance it.
 
-    ``mark`` defaults to the stored mark; pass ``None`` to load everything (a first load).
-    Rows whose created_at does not read as a date are quarantined, never loaded. Exact
-    repeats collapse to one row. Returns the rows loaded by this run.
+    ``mark`` defaults to the stored mark; pass ``None`` to load everything (a first load, which
+    starts a new stored table and leaves the old one to its readers). Rows whose created_at does
+    not read as a date are added to the quarantine, never loaded. Exact repeats collapse to one
+    row. Returns the rows loaded by this run.
     """
+    load = latest_run(spark, state_root, LOADED) if mark is not None else None
+    before = _mark_of(spark, load) if load else None
     if mark is UNSET:
-        mark = read_mark(spark, state_root)
-    created = parse_iso_date("created_at")
-    tagged = raw_bookings.withColumn("__created", created)
-    tagged.where(F.col("__created").isNull()).drop("__created").write.mode("overwrite").parquet(
-        table_path(state_root, "quarantine")
-    )
-    new = tagged.where(F.col("__created").isNotNull())
-    if mark is not None:
-        new = new.where(F.col("__created") > F.lit(mark))
-    new = new.drop("__created").distinct()
-    new_mark = new.agg(F.max(parse_iso_date("created_at"))).first()[0]
-    if new_mark is None:
-        return new.limit(0)
-    batch = new.withColumn("load_mark", F.lit(new_mark))
-    # A first load replaces the table; later loads replace only their own partition, so a
-    # rerun of the same load does not duplicate rows.
-    mode = "dynamic" if mark is not None else "static"
-    batch.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("load_mark").parquet(
-        table_path(state_root, "raw_bookings")
-    )
-    write_mark(spark, state_root, new_mark)
-    return spark.read.parquet(table_path(state_root, "raw_bookings")).where(F.col("load_mark") == F.lit(new_mark)).drop("load_mark")
+        mark = before
+    load = load or table_path(state_root, new_run())
+    tagged = raw_bookings.withColumn("created_day", parse_iso_date("created_at"))
+
+    unreadable = tagged.where(F.col("created_day").isNull()).drop("created_day")
+    earlier = latest_run(spark, table_path(load, "quarantine"))
+    if earlier:
+        unreadable = unreadable.unionByName(spark.read.schema(raw_bookings.schema).parquet(earlier))
+    publish_table(unreadable.distinct(), load, "quarantine")
+
+    is_new = F.col("created_day").isNotNull() if mark is None else F.col("created_day") > F.lit(mark)
+    rows = table_path(load, "raw_bookings")
+    tagged.where(is_new).distinct().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "created_day").parquet(rows)
+    schema = StructType([*raw_bookings.schema.fields, StructField("created_day", DateType())])
+    loaded = spark.read.schema(schema).parquet(rows).where(is_new)
+    newest = loaded.agg(F.max("created_day")).first()[0]
+    marks = [d for d in (before, newest) if d is not None]
+    publish_table(spark.createDataFrame([(max(marks, default=None),)], "mark date").coalesce(1), load, "mark")
+    mark_complete(spark, load, LOADED)
+    return loaded.drop("created_day")
 
 
 def latest_changes(updates: DataFrame) -> DataFrame:

@@ -90,8 +90,8 @@ def load_with_quarantine(feed_lines: DataFrame, target: str) -> DataFrame:
 
 
 def parsed_quarantine(lines: DataFrame) -> DataFrame:
-    parts = [p.where(~F.col("ok")).select("file_name", "line_no", "feed", "line", "reason") for p in parsed_by_feed(lines).values()]
-    out = parts[0]
-    for p in parts[1:]:
+    """Bad lines of every file, those of unknown feeds included, with their text and reason."""
+    out = lines.where(~F.col("feed").isin(*FEEDS)).select("file_name", "line_no", "feed", "line", F.lit("field_count").alias("reason"))
+    for p in [p.where(~F.col("ok")).select(*out.columns) for p in parsed_by_feed(lines).values()]:
         out = out.unionByName(p)
     return out

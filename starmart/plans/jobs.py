@@ -396,28 +396,32 @@ def fact_bookings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- streams -------------------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    """Folder of a stream's change log and tables, and its checkpoint (offsets and state)
-    kept inside it, so that state and sink are always restarted together."""
-    root = warehouse_root(spark, input_tag(data_dir), "streams", name)
-    return root, root + "/_checkpoint"
+def _stream_root(spark: SparkSession, data_dir: str, job: str, table: str) -> str:
+    """Folder of a job's change log and tables. Its checkpoint (offsets and state) lies inside,
+    so that state and sink are always restarted together."""
+    return SD.stream_root(spark, warehouse_root(spark, input_tag(data_dir), "streams", job),
+                          table_path(data_dir, table + ".parquet"))
 
 
-def pos_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    root, checkpoint = _stream_dirs(spark, data_dir, "pos")
+def _streamed_pos(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    root = _stream_root(spark, data_dir, job, "raw_pos_transactions")
     stream = SD.stream_source(spark, data_dir, "raw_pos_transactions")
-    SF.ingest_pos_stream(stream, root, checkpoint)
+    SF.ingest_pos_stream(stream, root, table_path(root, "_checkpoint"))
     return SF.staged_pos(spark, root, stream.schema)
 
 
+def pos_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed_pos(spark, data_dir, "pos")
+
+
 def pos_stream_hotel_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SF.hotel_daily_revenue(pos_stream_ingest(spark, data_dir))
+    return SF.hotel_daily_revenue(_streamed_pos(spark, data_dir, "pos_daily_revenue"))
 
 
 def marketing_stream_campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    root, checkpoint = _stream_dirs(spark, data_dir, "marketing")
+    root = _stream_root(spark, data_dir, "marketing", "raw_marketing_performance")
     stream = SD.stream_source(spark, data_dir, "raw_marketing_performance")
-    SF.ingest_marketing_stream(stream, root, checkpoint)
+    SF.ingest_marketing_stream(stream, root, table_path(root, "_checkpoint"))
     return SF.campaign_totals(SF.staged_marketing(spark, root, stream.schema))
 
 

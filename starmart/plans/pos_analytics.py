@@ -40,18 +40,23 @@ def stay_spend(stg_bookings: DataFrame, stg_pos: DataFrame) -> DataFrame:
     """Per distinct stay (with multiplicity ``__m``): POS lines of that guest at that hotel
     dated within the stay (both ends included) and their amount.
 
-    POS is first summed per (guest, hotel, day) and each stay is listed once per day it
-    covers, so the join matches at most one POS row per stay-day, however many lines a
+    POS is first summed per (guest, hotel, day) and each stay is listed once per month it
+    touches, so the join matches at most 31 rows per stay and month, however many lines a
     guest (such as a house account) has.
     """
     daily = stg_pos.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()).groupBy(
         "customer_id", "hotel_name", F.col("transaction_date").alias("day")
     ).agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("total_amount").cast(SUM_TYPE)).alias("amount"))
     stays = _stays(stg_bookings)
-    covered = F.when(F.col("check_out_date") >= F.col("check_in_date"), F.sequence("check_in_date", "check_out_date"))
-    days = stays.withColumn("day", F.explode_outer(covered))
+    first = F.trunc("check_in_date", "month")
+    touched = F.when(F.col("check_out_date") >= F.col("check_in_date"),
+                     F.sequence(first, F.col("check_out_date"), F.expr("interval 1 month")))
+    months = stays.withColumn("month", F.explode_outer(touched)).alias("s")
+    daily = daily.withColumn("month", F.trunc("day", "month")).alias("p")
+    bought = [F.col(f"s.{c}") == F.col(f"p.{c}") for c in ("customer_id", "hotel_name", "month")]
+    bought.append(F.col("p.day").between(F.col("s.check_in_date"), F.col("s.check_out_date")))
     keys = ["booking_id", "hotel_name", "customer_id", "check_in_date", "check_out_date", "__m"]
-    return days.join(daily, ["customer_id", "hotel_name", "day"], "left").groupBy(*keys).agg(
+    return months.join(daily, bought, "left").groupBy(*[F.col(f"s.{k}") for k in keys]).agg(
         F.coalesce(F.sum("lines"), F.lit(0)).alias("pos_lines"), F.sum("amount").cast(MONEY).alias("fb_spend")
     )
 

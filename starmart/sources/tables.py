@@ -9,6 +9,7 @@ longer needed can be removed by age, as the storage's expiry rules do.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
 
@@ -79,8 +80,10 @@ def warehouse_root(spark: SparkSession, *parts: str) -> str:
 
 
 def input_tag(data_dir: str) -> str:
-    """Short name of an input folder, used to keep outputs of different inputs apart."""
-    return os.path.basename(data_dir.rstrip("/")) or "input"
+    """Name of an input folder and a digest of its whole path, used to keep outputs of
+    different inputs apart."""
+    path = data_dir.rstrip("/")
+    return f"{os.path.basename(path) or 'input'}-{hashlib.md5(path.encode()).hexdigest()[:8]}"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -89,11 +92,9 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """MD5 of the (path, length, modification time) of every file under ``paths``: changes
-    whenever an input file is added, removed or rewritten. Reads file metadata only."""
-    import hashlib
-
+def file_versions(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Path, length and modification time of every file under ``paths``, as one text each.
+    Reads file metadata only."""
     entries = []
     for p in paths:
         hpath, fs = _hadoop_fs(spark, p)
@@ -104,5 +105,10 @@ def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         while it.hasNext():
             st = it.next()
             entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.md5("\n".join(sorted(entries)).encode()).hexdigest()
+    return sorted(entries)
+
+
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """MD5 of ``file_versions``: changes whenever an input file is added, removed or rewritten."""
+    return hashlib.md5("\n".join(file_versions(spark, paths)).encode()).hexdigest()
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import decimal
 import math
 
 import duckdb
@@ -29,8 +28,6 @@ def duck_connection(data_dir: str):
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -51,7 +48,12 @@ def assert_same_rows(spark_rows, duck_rows, rel_tol: float = 1e-9):
     for ra, rb in zip(a, b):
         assert len(ra) == len(rb)
         for x, y in zip(ra, rb):
-            if isinstance(x, float) and isinstance(y, float):
+            if isinstance(x, float) or isinstance(y, float):
+                assert x is not None and y is not None, (ra, rb)
+                if "nan" in (x, y):
+                    assert x == y, (ra, rb)
+                    continue
+                x, y = float(x), float(y)
                 assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-6), (ra, rb)
             else:
                 assert x == y, (ra, rb)

@@ -156,7 +156,7 @@ def test_merge_replay_in_halves_is_the_same(spark, data_dir):
 
 
 def test_high_water_runs_compose(spark, data_dir, scratch_dir):
-    from starmart.plans.incremental import ingest_new_bookings, read_mark
+    from starmart.plans.incremental import ingest_new_bookings, read_mark, stored_bookings
 
     raw = spark.read.parquet(os.path.join(data_dir, "raw_bookings.parquet"))
     one = os.path.join(scratch_dir, "one")
@@ -167,8 +167,8 @@ def test_high_water_runs_compose(spark, data_dir, scratch_dir):
     ingest_new_bookings(spark, early, split, mark=None)
     ingest_new_bookings(spark, raw, split)
     ingest_new_bookings(spark, raw, split)
-    a = spark.read.parquet(os.path.join(one, "raw_bookings")).drop("load_mark")
-    b = spark.read.parquet(os.path.join(split, "raw_bookings")).drop("load_mark")
+    a = stored_bookings(spark, one)
+    b = stored_bookings(spark, split)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
     assert read_mark(spark, one) == read_mark(spark, split)
     assert all_rows.count() == a.count()
