@@ -52,6 +52,8 @@ def ingest_new_bookings(spark: SparkSession, raw_bookings: DataFrame, state_root
     before = _mark_of(spark, load) if load else None
     if mark is UNSET:
         mark = before
+    # Only a table that has rows needs its days replaced one by one.
+    replace = "dynamic" if load else "static"
     load = load or table_path(state_root, new_run())
     tagged = raw_bookings.withColumn("created_day", parse_iso_date("created_at"))
 
@@ -63,8 +65,9 @@ def ingest_new_bookings(spark: SparkSession, raw_bookings: DataFrame, state_root
 
     is_new = F.col("created_day").isNotNull() if mark is None else F.col("created_day") > F.lit(mark)
     rows = table_path(load, "raw_bookings")
-    tagged.where(is_new).distinct().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "created_day").parquet(rows)
+    # Few files a day, however many tasks there are; large days are split.
+    by_day = tagged.where(is_new).distinct().hint("rebalance", F.col("created_day"))
+    by_day.write.mode("overwrite").option("partitionOverwriteMode", replace).partitionBy("created_day").parquet(rows)
     schema = StructType([*raw_bookings.schema.fields, StructField("created_day", DateType())])
     loaded = spark.read.schema(schema).parquet(rows).where(is_new)
     newest = loaded.agg(F.max("created_day")).first()[0]
