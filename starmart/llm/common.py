@@ -31,5 +31,5 @@ def keep_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """The rows of ``rows`` whose id is among ``ids``, with all their columns; a null id
     matches a null id."""
     return rows.alias("r").join(
-        ids.select(F.col(id_col).alias("kept_id")), F.col(f"r.{id_col}").eqNullSafe(F.col("kept_id")), "left_semi"
+        ids.select(F.col(id_col).alias("kept_id")).alias("k"), F.col(f"r.{id_col}").eqNullSafe(F.col("k.kept_id")), "left_semi"
     )

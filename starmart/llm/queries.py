@@ -77,7 +77,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = warehouse_root(spark, "archives", uuid.uuid4().hex)
     pages = read_input(spark, data_dir, "pages")
     warc_archive.write_archives(pages, folder)
-    page = lambda c: F.substring_index(c, ":", -1).cast(pages.schema["page_id"].dataType)
+    page = lambda c: F.substring_index(c, ":", -1).try_cast(pages.schema["page_id"].dataType)
     return warc_archive.capture_index(spark, folder).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"), "url_key", "captured_at",

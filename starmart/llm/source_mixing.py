@@ -38,7 +38,7 @@ def share_out(sizes: list[int], weights: list[float], most: float) -> list[float
         per_weight = left / sum(weights[i] for i in open_)
         full = [i for i in open_ if weights[i] * per_weight > most * sizes[i]]
         for i in full or open_:
-            targets[i] = most * sizes[i] if full else weights[i] * per_weight
+            targets[i] = float(most * sizes[i]) if full else weights[i] * per_weight
         if not full:
             break
         left -= sum(targets[i] for i in full)
@@ -62,7 +62,7 @@ def source_rates(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most:
     targets = share_out([r.n for r in totals], [weights[i % len(weights)] for i in range(len(totals))], most)
     rows = []
     for r, target in zip(totals, targets):
-        rate = min(most, target / r.n) if r.n else 0.0
+        rate = min(float(most), target / r.n) if r.n else 0.0
         rows.append((r.source, r.n, target, int(rate), rate - int(rate)))
     columns = "source string, source_size long, target double, whole int, fraction double"
     rates = spark.createDataFrame(rows, columns)

@@ -11,7 +11,8 @@ merged from its runs with a loser tree, so the index holds every URL's capture h
 order, over all archives. A URL with very many captures spans several ranges.
 
 Defined results: a null payload is empty, empty payloads equal each other, a null URL has an
-empty key, and repeated rows make one record each.
+empty key, a null id is written as an empty one and holds a payload only if no other id does,
+and repeated rows make one record each.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def _record(url: Column, payload: Column, refers_to: Column) -> Column:
     one_line = F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     return F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(refers_to.isNull(), "response").otherwise("revisit"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"), F.lit(">"),
+        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"),
         F.coalesce(F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), refers_to.cast("string"), F.lit(
             ">\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")), F.lit("")),
         F.coalesce(F.concat(F.lit("\r\nWARC-Target-URI: "), one_line), F.lit("")),
@@ -72,7 +73,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     digest = F.sha2("payload", 256)
     holders = rows.groupBy(digest.alias("digest")).agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1")
     records = rows.join(holders, digest == F.col("digest"), "left").select(_record(
-        F.col("url"), F.col("payload"), F.when(F.col("holder") != F.col("page_id"), F.col("holder"))
+        F.col("url"), F.col("payload"), F.when(~F.col("holder").eqNullSafe(F.col("page_id")), F.col("holder"))
     ).alias("value"))
     records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(folder)
 
