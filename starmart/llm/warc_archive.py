@@ -3,7 +3,8 @@
 Archives are written by Spark's own text writer, whose line separator is the empty line pair
 that ends every WARC record, so any file system that Spark reaches will do and a lost
 executor's files are written again. Pages with equal payloads are stored once: the others
-are revisit records that point to it.
+are revisit records that point to it. By default a file is compressed as one gzip stream;
+readers that seek to single records need ``compression="none"``.
 
 Reading parses the records by their lengths. The captures of each archive file form a run,
 sorted where it is read. Runs meet by ranges of (URL key, time, record), and each range is
@@ -18,6 +19,7 @@ and repeated rows make one record each.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
@@ -66,7 +68,7 @@ def _record(url: Column, payload: Column, refers_to: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
-                   records_per_file: int = 2000) -> None:
+                   records_per_file: int = 2000, compression: str = "gzip") -> None:
     """Write a record per page into a new ``folder`` of archives; of pages with equal payloads
     the largest id holds the payload."""
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), text_or_empty(payload_col).alias("payload"))
@@ -75,7 +77,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     records = rows.join(holders, digest == F.col("digest"), "left").select(_record(
         F.col("url"), F.col("payload"), F.when(~F.col("holder").eqNullSafe(F.col("page_id")), F.col("holder"))
     ).alias("value"))
-    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(folder)
+    records.write.option("maxRecordsPerFile", records_per_file).text(folder, compression=compression, lineSep="\r\n\r\n")
 
 
 def url_key(url: str) -> str:
@@ -89,7 +91,10 @@ def url_key(url: str) -> str:
 
 
 def parse_archive(name: str, content: bytes) -> Iterator[tuple]:
-    """The captures of one archive file, as tuples of :data:`CAPTURE`."""
+    """The captures of one archive file, as tuples of :data:`CAPTURE`; positions count
+    uncompressed bytes."""
+    if content.startswith(b"\x1f\x8b"):
+        content = gzip.decompress(content)
     at = 0
     while at < len(content):
         head_end = content.index(b"\r\n\r\n", at)

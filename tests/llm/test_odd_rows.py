@@ -53,10 +53,11 @@ def test_filters_keep_the_columns(odd):
         assert {r.label for r in kept.collect()} == {"own"}
 
 
-def test_pages_without_an_id(spark, scratch_dir):
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_pages_without_an_id(spark, scratch_dir, compression):
     rows = [(None, "http://a.com/", "x", "own"), (7, None, "x", "own"), (None, None, None, "own"), (8, "http://b.com/", "y", "own")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string")
-    warc_archive.write_archives(pages, scratch_dir + "/warc")
+    warc_archive.write_archives(pages, scratch_dir + "/warc", compression=compression)
     got = sorted((r.record_id, r.record_type, r.refers_to, r.payload_bytes) for r in warc_archive.capture_index(spark, scratch_dir + "/warc").collect())
     assert got == [
         ("urn:page:", "response", None, 0), ("urn:page:", "revisit", "urn:page:7", 1),
