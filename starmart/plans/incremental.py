@@ -77,6 +77,17 @@ def ingest_new_bookings(spark: SparkSession, raw_bookings: DataFrame, state_root
     return loaded.drop("created_day")
 
 
+def all_changes(spark: SparkSession, updates: DataFrame, root: str) -> DataFrame:
+    """``updates`` and the changes of earlier logs, stored as ``booking_changes`` under ``root``.
+    A change that ``updates`` holds again counts as it stands there."""
+    earlier = latest_run(spark, table_path(root, "booking_changes"))
+    if earlier:
+        # subtract also finds repeated rows that have no change_id
+        other = spark.read.parquet(earlier).subtract(updates).join(updates.select("change_id"), "change_id", "left_anti")
+        updates = updates.unionByName(other)
+    return publish_table(updates, root, "booking_changes")
+
+
 def latest_changes(updates: DataFrame) -> DataFrame:
     """Per booking (trimmed id), the last non-NULL value of each field in (updated_at,
     change_id) order, and the id of the last change."""

@@ -25,7 +25,6 @@ from starmart.plans import staging as S
 from starmart.sources import csv_files as CSV
 from starmart.sources.tables import (
     input_tag,
-    latest_run,
     materialize_view,
     new_run,
     publish_table,
@@ -383,12 +382,11 @@ def booking_high_water_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_bookings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change log into the stored ``merged_bookings``, which starts as the bookings
-    fact and outlasts rebuilds of the mart."""
+    """Merge the change log, and all logs merged earlier, into the bookings fact as it is now.
+    The result is stored as ``merged_bookings``, apart from the mart."""
     root, tables = warehouse_root(spark, input_tag(data_dir), "tables"), mart(spark, data_dir)
-    before = latest_run(spark, table_path(root, "merged_bookings"))
-    fact = spark.read.parquet(before) if before else tables["fact_bookings"]
-    merged, rejects = INC.merge_booking_changes(fact, tables["dim_date"], read_input(spark, data_dir, "booking_updates"))
+    changes = INC.all_changes(spark, read_input(spark, data_dir, "booking_updates"), root)
+    merged, rejects = INC.merge_booking_changes(tables["fact_bookings"], tables["dim_date"], changes)
     publish_table(rejects, root, "booking_update_rejects")
     return publish_table(merged, root, "merged_bookings").select(
         "booking_id", "booking_status", "check_out_date_key", "gross_revenue_idr", "net_revenue_idr", "last_change_id")

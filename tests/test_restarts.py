@@ -50,6 +50,21 @@ def test_streams_start_anew_when_a_file_was_replaced(spark, data_root, scratch_d
             assert jobs.pos_stream_ingest(spark, path).count() == jobs.stage_pos_transactions(spark, path).count()
 
 
+def test_merge_takes_new_bookings_and_keeps_earlier_changes(spark, data_root, scratch_dir):
+    def merged(folder, **parts):
+        path = _made(os.path.join(scratch_dir, folder))
+        for name in ("raw_bookings", "raw_customers", "raw_pos_transactions", "raw_marketing_performance", "booking_updates"):
+            rows = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").where(parts.get(name, "true"))
+            rows.toPandas().to_parquet(os.path.join(path, f"{name}.parquet"), coerce_timestamps="us")
+        return sorted(map(str, jobs.fact_bookings_merge(spark, path).collect()))
+
+    whole = merged("whole")
+    first = merged("parts", raw_bookings="crc32(BookingID) % 2 = 0", booking_updates="change_id % 2 = 0")
+    assert len(first) < len(whole)
+    assert merged("parts", booking_updates="change_id % 2 = 1") == whole
+    assert merged("parts", booking_updates="change_id % 2 = 1") == whole
+
+
 def _made(path):
     os.makedirs(path, exist_ok=True)
     return path
