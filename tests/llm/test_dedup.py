@@ -89,3 +89,9 @@ def test_variable_words_belong_to_one_template(documents):
     names = ["anna", "bo", "cy", "dee"]
     rows = [(i, f"the order was sent to customer {n} by air mail today") for i, n in enumerate(names)]
     assert {r.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(documents(*rows)).collect()} == {0: 0, 1: 1, 2: 1, 3: 1}
+
+
+def test_scattered_words_of_long_lines_are_variable(documents):
+    line = [WORDS[i] for i in range(147)]
+    rows = [(d, " ".join("x" * d if d and i % 12 == 5 else w for i, w in enumerate(line))) for d in range(4)]
+    assert {r.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(documents(*rows)).collect()} == {0: 0, 1: 1, 2: 1, 3: 1}
