@@ -3,9 +3,10 @@
 Every line of at least five words is parsed to a fixed depth: by its number of words, then by
 its first three words, numbers masked. In the leaf so reached, the most frequent line is the
 template. Lines that agree with it in seven tenths of their words are its instances, and the
-words in which they differ are variable; any other line is a template of its own. A template
-that recurs across documents stays in the document with the smallest id and is dropped from
-all others, so a text that was copied whole survives once.
+words in which they differ are variable. The most frequent of the lines left is the next
+template, until no line is left. A template that recurs across documents stays in the document
+with the smallest id and is dropped from all others, so a text that was copied whole survives
+once.
 
 Lines are first grouped by hashes alone, a row per task and distinct line, however often a
 line occurs. Their words are read only in leaves that hold several distinct lines and more than
@@ -54,7 +55,7 @@ def with_templates(lines: Column, alike: float, id_type: str) -> Column:
         # only templates keep their words; the array of one makes Spark search once
         return F.concat(done, F.transform(F.array(taken_by), lambda t: F.struct(
             line.whole.alias("whole"), line["first"].alias("first"), line["last"].alias("last"),
-            F.coalesce(t, line.whole).alias("template"), F.when(F.size(done) == 0, line.words).alias("words"))))
+            F.coalesce(t, line.whole).alias("template"), F.when(t.isNull(), line.words).alias("words"))))
 
     none = F.array().cast(f"array<struct<whole:bigint,first:{id_type},last:{id_type},template:bigint,words:array<int>>>")
     return F.aggregate(lines, none, add)

@@ -95,3 +95,11 @@ def test_scattered_words_of_long_lines_are_variable(documents):
     line = [WORDS[i] for i in range(147)]
     rows = [(d, " ".join("x" * d if d and i % 12 == 5 else w for i, w in enumerate(line))) for d in range(4)]
     assert {r.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(documents(*rows)).collect()} == {0: 0, 1: 1, 2: 1, 3: 1}
+
+
+def test_a_leaf_can_hold_several_templates(documents):
+    frames = ["the order was sent to {} by air mail today", "the order was never paid so {} must call back", "the order was one that {} had not made himself"]
+    rows = [(10 * k + i, f.format(n)) for k, f in enumerate(frames) for i, n in enumerate(["anna", "bo", "cy"])]
+    rows.append((99, "the order was quite unlike all others in this table"))
+    got = {r.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(documents(*rows)).collect()}
+    assert got == {i: int(i % 10 > 0 and i != 99) for i, _ in rows}
