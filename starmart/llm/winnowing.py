@@ -1,11 +1,12 @@
 """Document fingerprints by winnowing, with DataFrame functions only.
 
-A text is read as units of up to four characters that start afresh at every word, so an edit
-disturbs its own word and no more. A k-gram is the hash of two neighbouring units; in every
+A k-gram starts at every character that isn't white space. It reads on for up to four
+characters of the word, then for up to four more of the same or the next word, so an edit
+disturbs the k-grams around it and no others, with or without spaces between words. In every
 window of four k-grams the smallest hash is chosen, the rightmost of equals, by pairing
 neighbours twice: each place then holds the least of the four from there on. A chosen hash
-keeps its position in its lower bits. Any run of five units or more that two texts share
-therefore leaves a common fingerprint.
+keeps its position in its lower bits. Any run of five words, or of eleven characters besides
+white space, that two texts share therefore leaves a common fingerprint.
 
 Defined results: a null text is empty and has no fingerprint; two texts without fingerprint
 are alike (1), one without is unlike any other (0); k-grams at the end of a text are shorter.
@@ -17,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from starmart.llm.common import shuffle_partitions, text_or_empty
+from starmart.llm.common import WHITE_SPACE, shuffle_partitions, text_or_empty
 
-UNIT = r"[^\x20\x09-\x0D]{1,4}"
+#: Group 1 is the k-gram that starts at the matched character.
+GRAM = r"(?=([^ ]{1,4}+ ?+[^ ]{0,4}+))[^ ]"
 #: Lower bits of a chosen value: its position, counted down, so that the rightmost wins.
-PLACES = 24
+PLACES = 26
 _LAST = (1 << PLACES) - 1
 
 
@@ -35,9 +37,8 @@ def with_prints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
     """``rows`` with an array of chosen values for every text: ``texts`` names the new column of
     each text column. ``hashes`` and ``positions`` take the values apart."""
     steps = [
-        lambda t, c: F.transform(F.regexp_extract_all(text_or_empty(t), F.lit(UNIT), F.lit(0)), lambda u: F.xxhash64(u)),
-        lambda t, c: _paired(c, 1, lambda x, y: F.xxhash64(x, y)),
-        lambda t, c: F.transform(c, lambda x, i: F.shiftleft(F.shiftrightunsigned(x, PLACES + 1), PLACES) + (F.lit(_LAST) - i)),
+        lambda t, c: F.regexp_extract_all(F.trim(F.regexp_replace(text_or_empty(t), WHITE_SPACE, " ")), F.lit(GRAM), F.lit(1)),
+        lambda t, c: F.transform(c, lambda g, i: F.shiftleft(F.shiftrightunsigned(F.xxhash64(g), PLACES + 1), PLACES) + (F.lit(_LAST) - i)),
         lambda t, c: _paired(c, 1, lambda x, y: F.least(x, y)),
         lambda t, c: _paired(c, 2, lambda x, y: F.least(x, y)),
         lambda t, c: F.array_distinct(c),
@@ -52,7 +53,7 @@ def hashes(prints: Column) -> Column:
 
 
 def positions(prints: Column) -> Column:
-    """Places of the fingerprints, in units from the start of the text."""
+    """Places of the fingerprints, in characters besides white space from the start of the text."""
     return F.transform(prints, lambda x: F.lit(_LAST) - x.bitwiseAND(F.lit(_LAST)))
 
 

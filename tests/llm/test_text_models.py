@@ -57,7 +57,7 @@ def _winnowed(text):
     """Plain version of the fingerprints' positions: the rightmost least of every window."""
     import re
 
-    return len(re.findall(r"[^\x20\x09-\x0d]{1,4}", text))
+    return len(re.findall(r"[^\x20\x09-\x0d]", text))
 
 
 def test_fingerprints_of_edits(documents):
@@ -81,6 +81,13 @@ def test_windows_always_leave_a_fingerprint(documents):
     assert places[0] < 4 and max(np.diff(places)) <= 4 and places[-1] >= _winnowed(text) - 4
 
 
+def test_fingerprints_survive_a_shift_without_spaces(documents):
+    rng = random.Random(10)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(2000))  # made-up text
+    got = {r.doc_id: set(r.hashes) for r in winnowing.fingerprints(documents((1, text), (2, "\u4e00" + text), (3, text[700:711]))).collect()}
+    assert len(got[1] & got[2]) >= 0.99 * len(got[1]) and got[1] & got[3]
+
+
 def test_targets_are_capped_and_reshared():
     assert source_mixing.share_out([100, 100, 100], [1, 2, 3], 3) == [50.0, 100.0, 150.0]
     assert source_mixing.share_out([300, 290, 10, 0], [1, 2, 3, 1], 3) == [190.0, 380.0, 30.0, 0.0]
