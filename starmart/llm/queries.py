@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 import uuid
 from types import ModuleType
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.llm import (
     exact_dedup,
     line_templates,
+    merkle_manifest,
     ngram_join,
     piece_tokenizer,
     quality,
@@ -124,3 +126,19 @@ def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), digest("prints").alias("fingerprint"),
         digest("edited_prints").alias("edited_fingerprint"), "near_edited", "near_next",
     )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hash tree of the documents by source, with a proof per document. Every fifth or so is
+    then changed to lower case, to show that its hash no longer leads to the root."""
+    docs = read_input(spark, data_dir, "documents")
+    values = {c: F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")}
+    leaf = merkle_manifest.row_digest(values)
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(training.fold(F.col("doc_id"), 5) == 0, merkle_manifest.row_digest(values | {"text": lower})).otherwise(leaf)
+    rows = merkle_manifest.manifest(docs.select(
+        F.col("source").alias("group"), F.col("doc_id").alias("id"), leaf.alias("leaf"), changed.alias("changed")))
+    return rows.select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", merkle_manifest.proof().alias("proof_sha256"),
+        merkle_manifest.folded("changed").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
