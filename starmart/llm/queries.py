@@ -18,6 +18,7 @@ from starmart.llm import (
     piece_tokenizer,
     quality,
     source_mixing,
+    token_counts,
     toxicity,
     training,
     url_filter,
@@ -40,6 +41,9 @@ URL_RULES = [
 #: A document counts as toxic, or as good, from this score.
 THRESHOLD = 0.3
 
+#: Tokens that a model reads at once.
+CONTEXT = 2048
+
 
 def _scored(spark: SparkSession, data_dir: str, label: str, folds: int, held_out: int, operator: ModuleType) -> DataFrame:
     """Train on the labelled documents outside one fold, then score all documents."""
@@ -142,3 +146,10 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "leaf", "subroot", "root", merkle_manifest.proof().alias("proof_sha256"),
         merkle_manifest.folded("changed").alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has, and which are too long for a context of 2,048."""
+    counter = token_counts.TokenCounter(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    counts = token_counts.token_counts(read_input(spark, data_dir, "documents"), counter)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
