@@ -17,6 +17,7 @@ from starmart.llm import (
     ngram_join,
     piece_tokenizer,
     quality,
+    ranked_search,
     source_mixing,
     token_counts,
     toxicity,
@@ -153,3 +154,10 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     counter = token_counts.TokenCounter(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     counts = token_counts.token_counts(read_input(spark, data_dir, "documents"), counter)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, weighted by rarity."""
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    items = read_input(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return ranked_search.search(docs, items).withColumnRenamed("query_id", "item_id")
