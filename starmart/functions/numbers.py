@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import ColumnLike, _col, trim_text
 
-# Stored money type; arithmetic narrows first so that Spark keeps all nine decimals.
+# Stored money type. Amounts that it can't hold (from 10^29) become NULL instead of stopping a job.
 MONEY = "decimal(38,9)"
+# Amounts that can be multiplied by any count below 10^13 without losing decimals.
 MONEY_NARROW = "decimal(24,9)"
 
 
@@ -27,13 +28,20 @@ def parse_money(c: ColumnLike, token: str = "IDR") -> Column:
 
 
 def times_quantity(price: ColumnLike, quantity: ColumnLike) -> Column:
-    """``price * quantity`` as money, without Spark cutting the scale of the product."""
-    return (_col(price).cast(MONEY_NARROW) * _col(quantity).cast("decimal(13,0)")).cast(MONEY)
+    """``price * quantity`` as money; of amounts from about 10^15 Spark keeps six decimals only."""
+    usual = _col(price).try_cast(MONEY_NARROW) * _col(quantity).try_cast("decimal(13,0)")
+    large = F.try_multiply(_col(price).try_cast(MONEY), _col(quantity).cast("decimal(19,0)"))
+    return F.coalesce(usual.cast(MONEY), large.try_cast(MONEY))
 
 
 def divide_money(amount: ColumnLike, quantity: ColumnLike) -> Column:
     """``amount / quantity`` rounded half-up to nine decimals; NULL when quantity is 0 or NULL."""
-    return F.try_divide(_col(amount).cast(MONEY_NARROW), _col(quantity).cast("decimal(19,0)")).cast(MONEY)
+    return F.try_divide(_col(amount).try_cast(MONEY), _col(quantity).cast("decimal(19,0)")).try_cast(MONEY)
+
+
+def money_sum(c: ColumnLike) -> Column:
+    """Exact sum of amounts; NULL if all are NULL, or if the money type can't hold the sum."""
+    return F.try_sum(_col(c).try_cast(MONEY))
 
 
 def safe_ratio(num: ColumnLike, den: ColumnLike) -> Column:

@@ -90,7 +90,7 @@ def normalize_email(c: ColumnLike) -> Column:
     return F.lower(F.replace(trim_text(c), F.lit(" "), F.lit("")))
 
 
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
+EMAIL_PATTERN = "^{c}+@{c}+\\.{c}+\\z".format(c=f"[^@{_class_body(WHITESPACE)}]")
 
 
 def email_is_valid(c: ColumnLike) -> Column:

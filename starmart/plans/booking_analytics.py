@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_iso_date, year_month
-from starmart.functions.numbers import safe_ratio
+from starmart.functions.numbers import money_sum, safe_ratio, to_decimal
 from starmart.functions.text import upper_code
 from starmart.operators.intervals import dense_asof_table, overlap_pairs, spread_over_days
 from starmart.operators.ranking import count_ranked_below, exact_median
@@ -49,7 +49,7 @@ def customer_rfm_segments(stg_bookings: DataFrame, as_of: dt.date = dt.date(2024
     per = rows.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.max("check_in_date")).alias("recency_days"),
         F.count_distinct("booking_id").alias("frequency"),
-        F.sum(F.coalesce(F.col("net_revenue_idr"), F.lit(0.0)).cast("decimal(30,9)")).cast("double").alias("monetary"),
+        money_sum(F.coalesce(F.col("net_revenue_idr"), F.lit(0.0))).cast("double").alias("monetary"),
     ).checkpoint()
     total = per.count()
 
@@ -172,7 +172,7 @@ def discount_leakage_by_source(stg_bookings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("bookings"),
         F.coalesce(exact_sum("gross_revenue_idr"), F.lit(0.0)).alias("gross"),
         F.coalesce(exact_sum("net_revenue_idr"), F.lit(0.0)).alias("net"),
-        F.coalesce(exact_sum(F.when(both, F.col("gross_revenue_idr").cast("decimal(30,9)") - F.col("net_revenue_idr").cast("decimal(30,9)"))), F.lit(0.0)).alias("discount_idr"),
+        F.coalesce(exact_sum(F.when(both, to_decimal("gross_revenue_idr") - to_decimal("net_revenue_idr"))), F.lit(0.0)).alias("discount_idr"),
         F.avg(F.col("discount_pct").cast("double")).alias("avg_discount_pct"),
     )
 

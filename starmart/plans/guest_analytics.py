@@ -8,11 +8,12 @@ import hashlib
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import MONEY, money_sum, to_decimal
 from starmart.functions.text import blank_to_null, normalize_email, title_case, trim_text
 from starmart.operators.graph import connected_components
 from starmart.plans import vocabulary as V
 from starmart.plans.marts import best_customer_profiles
-from starmart.plans.reports import SUM_TYPE, stayed
+from starmart.plans.reports import stayed
 
 # Surrogate key of the guest member (MD5 of its id text).
 GUEST_KEY = hashlib.md5(V.GUEST_ID.encode()).hexdigest()
@@ -31,12 +32,12 @@ def guest_lifetime_value(dim_customer: DataFrame, fact_bookings: DataFrame, fact
     """Stayed bookings, room revenue, F&B revenue and their total per known customer."""
     rooms = fact_bookings.where(stayed()).groupBy("customer_key").agg(
         F.count_distinct("booking_id").alias("bookings"),
-        F.sum(F.col("net_revenue_idr").cast(SUM_TYPE)).alias("room"),
+        money_sum("net_revenue_idr").alias("room"),
     )
-    fb = fact_pos.groupBy("customer_key").agg(F.sum(F.col("total_amount").cast(SUM_TYPE)).alias("fb"))
+    fb = fact_pos.groupBy("customer_key").agg(money_sum("total_amount").alias("fb"))
     out = _real_customers(dim_customer).select("customer_key", "customer_id").join(rooms, "customer_key", "left").join(fb, "customer_key", "left")
-    room = F.coalesce(F.col("room"), F.lit(0).cast(SUM_TYPE))
-    fbv = F.coalesce(F.col("fb"), F.lit(0).cast(SUM_TYPE))
+    room = F.coalesce(F.col("room"), F.lit(0).cast(MONEY))
+    fbv = F.coalesce(F.col("fb"), F.lit(0).cast(MONEY))
     return out.select(
         "customer_id",
         F.coalesce(F.col("bookings"), F.lit(0)).cast("long").alias("bookings"),
@@ -51,11 +52,11 @@ def top_guests_per_hotel(dim_customer: DataFrame, dim_hotel: DataFrame, fact_boo
     """Per hotel, the known guests ranked by room plus F&B revenue there (rank <= top, ties
     share a rank, so more rows may appear)."""
     keys = ["hotel_key", "customer_key"]
-    amounts = fact_bookings.where(stayed()).select(*keys, F.col("net_revenue_idr").cast(SUM_TYPE).alias("amount")).unionByName(
-        fact_pos.select(*keys, F.col("total_amount").cast(SUM_TYPE).alias("amount"))
+    amounts = fact_bookings.where(stayed()).select(*keys, to_decimal("net_revenue_idr").alias("amount")).unionByName(
+        fact_pos.select(*keys, F.col("total_amount").alias("amount"))
     )
     value = amounts.where(F.col("customer_key") != GUEST_KEY).groupBy(*keys).agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).alias("value")
+        F.coalesce(money_sum("amount"), F.lit(0)).alias("value")
     ).where(F.col("value") > 0)
     named = value.join(dim_hotel.select("hotel_key", "hotel_name"), "hotel_key").join(
         _real_customers(dim_customer).select("customer_key", "customer_id"), "customer_key"
@@ -75,10 +76,10 @@ def nationality_revenue_share(fact_bookings: DataFrame, dim_customer: DataFrame)
     """Net booking revenue by guest nationality; guest-key bookings have no nationality."""
     nat = _real_customers(dim_customer).select("customer_key", "nationality")
     per_guest = fact_bookings.groupBy("customer_key").agg(
-        F.count(F.lit(1)).alias("bookings"), F.sum(F.col("net_revenue_idr").cast(SUM_TYPE)).alias("net"))
+        F.count(F.lit(1)).alias("bookings"), money_sum("net_revenue_idr").alias("net"))
     agg = per_guest.join(nat, "customer_key", "left").groupBy("nationality").agg(
         F.sum("bookings").alias("bookings"),
-        F.coalesce(F.sum("net").cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE)).alias("net"),
+        F.coalesce(money_sum("net"), F.lit(0).cast(MONEY)).alias("net"),
     )
     return agg.select(
         "nationality", "bookings", F.col("net").cast("double").alias("net_revenue"),

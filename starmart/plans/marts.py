@@ -84,7 +84,7 @@ def dim_date(spark: SparkSession, run_ts: dt.datetime, start: str = V.CALENDAR_S
 def dim_product(stg_pos: DataFrame, run_ts: dt.datetime) -> DataFrame:
     summary = stg_pos.groupBy(F.col("item_name").alias("product_name")).agg(
         F.max("category").alias("category"),
-        F.avg(F.col("unit_price").cast("decimal(28,9)")).alias("avg_price"),
+        F.try_avg("unit_price").alias("avg_price"),
     )
     keyed = summary.select(
         surrogate_key("product_name").alias("product_key"),

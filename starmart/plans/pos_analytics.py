@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_by_shape, year_month
-from starmart.functions.numbers import MONEY, safe_ratio
+from starmart.functions.numbers import MONEY, money_sum, safe_ratio, times_quantity
 from starmart.functions.text import trim_text
 from starmart.plans import vocabulary as V
-from starmart.plans.reports import SUM_TYPE, stayed
+from starmart.plans.reports import stayed
 from starmart.plans.staging import RAW_POS_COLUMNS
 
 
@@ -21,12 +21,6 @@ def zero_money() -> Column:
     return F.lit(0).cast(MONEY)
 
 
-def money_sum(c: Column | str) -> Column:
-    """Exact decimal sum of a money column; NULL when all values are NULL."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(SUM_TYPE)).cast(MONEY)
-
-
 def _stays(stg_bookings: DataFrame) -> DataFrame:
     """Distinct stayed booking rows with their multiplicity ``__m``."""
     cols = ["booking_id", "hotel_name", "customer_id", "check_in_date", "check_out_date"]
@@ -46,7 +40,7 @@ def stay_spend(stg_bookings: DataFrame, stg_pos: DataFrame) -> DataFrame:
     """
     daily = stg_pos.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()).groupBy(
         "customer_id", "hotel_name", F.col("transaction_date").alias("day")
-    ).agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("total_amount").cast(SUM_TYPE)).alias("amount"))
+    ).agg(F.count(F.lit(1)).alias("lines"), money_sum("total_amount").alias("amount"))
     stays = _stays(stg_bookings)
     first = F.trunc("check_in_date", "month")
     touched = F.when(F.col("check_out_date") >= F.col("check_in_date"),
@@ -57,7 +51,7 @@ def stay_spend(stg_bookings: DataFrame, stg_pos: DataFrame) -> DataFrame:
     bought.append(F.col("p.day").between(F.col("s.check_in_date"), F.col("s.check_out_date")))
     keys = ["booking_id", "hotel_name", "customer_id", "check_in_date", "check_out_date", "__m"]
     return months.join(daily, bought, "left").groupBy(*[F.col(f"s.{k}") for k in keys]).agg(
-        F.coalesce(F.sum("lines"), F.lit(0)).alias("pos_lines"), F.sum("amount").cast(MONEY).alias("fb_spend")
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("pos_lines"), money_sum("amount").alias("fb_spend")
     )
 
 
@@ -79,7 +73,7 @@ def fb_attach_rate(stg_bookings: DataFrame, stg_pos: DataFrame) -> DataFrame:
     agg = s.groupBy("hotel_name").agg(
         F.sum("__m").alias("stays"),
         F.sum(F.when(attached, F.col("__m")).otherwise(0)).alias("attached"),
-        F.sum(F.when(with_spend, F.col("fb_spend").cast(SUM_TYPE) * F.col("__m"))).alias("__spend"),
+        money_sum(F.when(with_spend, times_quantity("fb_spend", "__m"))).alias("__spend"),
         F.sum(F.when(with_spend, F.col("__m"))).alias("__n"),
     )
     return agg.select(

@@ -8,17 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import rounded_percentage, safe_ratio
+from starmart.functions.numbers import money_sum, rounded_percentage, safe_ratio
 from starmart.operators.dimensional import star_join
 from starmart.plans import vocabulary as V
 
-SUM_TYPE = "decimal(30,9)"
-
 
 def exact_sum(c: str | Column) -> Column:
     """Sum of a money column, computed in decimal and returned as double; NULL if all NULL."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(SUM_TYPE)).cast("double")
+    return money_sum(c).cast("double")
 
 
 def stayed(status: str = "booking_status") -> Column:
@@ -49,7 +46,7 @@ def fb_spend_per_booking(fact_bookings: DataFrame, fact_pos: DataFrame) -> DataF
     one row per booking row whatever the group sizes.
     """
     keys = ["customer_key", "hotel_key"]
-    pos = fact_pos.groupBy(*keys).agg(F.sum(F.col("total_amount").cast(SUM_TYPE)).alias("pos_total"))
+    pos = fact_pos.groupBy(*keys).agg(money_sum("total_amount").alias("pos_total"))
     bookings = fact_bookings.where(stayed()).select("booking_id", *keys)
     paired = bookings.join(pos, keys, "inner")
     return paired.agg(
@@ -77,8 +74,8 @@ def roas_by_campaign(fact_marketing: DataFrame, dim_campaign: DataFrame) -> Data
     return (
         joined.groupBy("campaign_name")
         .agg(
-            F.sum(F.col("revenue_generated_idr").cast(SUM_TYPE)).alias("revenue"),
-            F.sum(F.col("spend_idr").cast(SUM_TYPE)).alias("spend"),
+            money_sum("revenue_generated_idr").alias("revenue"),
+            money_sum("spend_idr").alias("spend"),
         )
         .select("campaign_name", safe_ratio("revenue", "spend").alias("roas"))
         .orderBy(F.col("roas").desc_nulls_last(), F.col("campaign_name"))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from starmart.functions.keys import literal_key
 from starmart.plans import booking_analytics as BA
 from starmart.plans import build as B
+from starmart.plans import guest_analytics as GA
+from starmart.plans import marketing_analytics as MA
+from starmart.plans import pos_analytics as PA
 from starmart.plans import reports as R
 from starmart.plans.marts import dim_customer
 from starmart.plans.staging import stage_bookings, stage_customers, stage_pos_transactions
@@ -192,3 +195,35 @@ def test_booking_repair_summary_counts_each_repair(spark):
             booking(BookingID="B3", hotel_name="H", CheckInDate="TBD", check_out_date=None, booking_status="pending", TotalRevenue_IDR=1.0)]
     row = BA.booking_repair_summary(frame(spark, RAW_BOOKINGS, rows)).first()
     assert (row.bookings, row.revenue_imputed, row.revenue_missing, row.checkout_repaired, row.checkout_unrepairable, row.checkin_unread) == (3, 1, 1, 1, 1, 1)
+
+
+def test_no_amount_stops_a_job(spark, scratch_dir):
+    big = [2e15, 1e22, 1e27, 1e30, 1e300, float("inf"), float("nan")]
+    bookings = [booking(BookingID=f"B{i}", RatePerNight=v, TotalRevenue_IDR=t, nights=2, Currency="IDR", CheckInDate="2024-01-01", check_out_date="2024-01-03", booking_status="checked-in", discount_pct=0.5, created_at="2024-01-01")
+                for i, (v, t) in enumerate([(v, None) for v in big] + [(None, v) for v in big])]
+    pos = [{"pos_transaction_id": f"P{i}", "item_name": "Kopi", "outlet_name": "o", "hotel_name": "Alaya Ubud", "customer_id": "C1", "transaction_date": "2024-01-01", "quantity": q, "unit_price": p, "total_amount": t}
+           for i, (q, p, t) in enumerate([(3, v, None) for v in big] + [(3, None, str(v)) for v in big] + [(2**61, 1.5, None), (2**61, None, "IDR 9")])]
+    ads = [{"row_id": i, "campaign_name": "c", "hotel": "Alaya Ubud", "Date": "2024-01-01", "spend_idr": v, "Revenue_Generated_IDR": v} for i, v in enumerate(big)]
+    raw = {"raw_bookings": frame(spark, RAW_BOOKINGS, bookings), "raw_customers": frame(spark, RAW_CUSTOMERS, [{"customer_id": "C1"}]),
+           "raw_pos_transactions": pos_frame(spark, pos), "raw_marketing_performance": frame(spark, RAW_MARKETING_PERFORMANCE, ads)}
+    B.build_mart(spark, raw, scratch_dir, RUN)
+    t = B.stored_tables(spark, scratch_dir)
+    staged = {r.booking_id: r.gross_revenue_idr for r in t["stg_bookings"].collect()}
+    assert (staged["B0"], staged["B1"], staged["B2"], staged["B3"]) == (4e15, 2e22, 2e27, None)
+    lines = {r.pos_transaction_id: (r.total_amount, r.unit_price) for r in t["stg_pos_transactions"].collect()}
+    assert lines["P0"] == (Decimal(6 * 10**15), Decimal(2 * 10**15))
+    assert lines["P7"] == (Decimal(2 * 10**15), Decimal("666666666666666.666666667"))
+    assert lines["P14"][0] == Decimal(2**61) * 3 / 2
+    for report in (R.monthly_revenue_by_hotel(t["fact_bookings"], t["dim_hotel"], t["dim_date"]), R.fb_spend_per_booking(t["fact_bookings"], t["fact_pos_transactions"]),
+                   R.roas_by_campaign(t["fact_marketing_daily"], t["dim_campaign"]), GA.guest_lifetime_value(t["dim_customer"], t["fact_bookings"], t["fact_pos_transactions"]),
+                   GA.top_guests_per_hotel(t["dim_customer"], t["dim_hotel"], t["fact_bookings"], t["fact_pos_transactions"]),
+                   PA.fb_attach_rate(t["stg_bookings"], t["stg_pos_transactions"]), PA.fb_category_pivot(t["stg_pos_transactions"]), PA.top_items_by_outlet(t["stg_pos_transactions"]),
+                   BA.customer_rfm_segments(t["stg_bookings"]), BA.discount_leakage_by_source(t["stg_bookings"]), BA.room_nights_by_hotel_day(t["stg_bookings"]),
+                   MA.campaign_running_spend(t["stg_marketing_performance"]), MA.marketing_funnel_by_platform(t["stg_marketing_performance"])):
+        report.collect()
+
+
+def test_unicode_spaces_make_an_email_invalid(spark):
+    rows = [{"customer_id": str(i), "email": e} for i, e in enumerate(["a\u00a0b@x.com", "ab@x\u3000y.com", "a b@x.com", "\u00a0ab@x.com", "ab@x.c\x1cm"])]
+    got = stage_customers(frame(spark, RAW_CUSTOMERS, rows)).orderBy("customer_id").collect()
+    assert [r.is_email_valid for r in got] == [False, False, True, True, False]
