@@ -92,6 +92,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_fs(spark, path)
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def file_versions(spark: SparkSession, paths: list[str]) -> list[str]:
     """Path, length and modification time of every file under ``paths``, as one text each.
     Reads file metadata only."""
