@@ -31,6 +31,7 @@ from starmart.sources.tables import (
     latest_run,
     mark_complete,
     new_run,
+    publish_table,
     read_input,
     read_table,
     table_path,
@@ -200,28 +201,30 @@ def _write_read(spark: SparkSession, df: DataFrame, target: str, name: str) -> D
 BUILD_THREADS = 4
 
 
-def _write_layer(spark: SparkSession, frames: Mapping[str, DataFrame], target: str) -> dict[str, DataFrame]:
-    """Write several independent tables concurrently; returns them read back."""
+def _publish_layer(frames: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Publish several independent tables concurrently; returns them read back."""
     with ThreadPoolExecutor(max_workers=BUILD_THREADS) as pool:
-        futures = {name: pool.submit(_write_read, spark, df, target, name) for name, df in frames.items()}
+        futures = {name: pool.submit(publish_table, df, root, name) for name, df in frames.items()}
         return {name: f.result() for name, f in futures.items()}
 
 
 def build_mart(spark: SparkSession, raw: Mapping[str, DataFrame], target: str,
-               run_ts: dt.datetime | None = None) -> DataFrame:
+               run_ts: dt.datetime | None = None, staged: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Rebuild every staged and mart table under ``target``; one row per mart table with its
-    row count (taken from the written files).
+    row count (taken from the written files). Feeds given as ``staged`` are used as they are, and
+    not stored.
 
     Each table is written by its own Spark job as soon as the tables it is built from are
     written (``UPSTREAM``), so independent branches (the calendar, customers, campaigns)
     do not wait for the largest feed's staging.
     """
     run_ts = run_ts or now_utc()
-    staged = stage_all(raw)
+    given = staged or {}
+    staged = {} if staged else stage_all(raw)
     futures: dict = {}
 
     def build_after(name: str) -> DataFrame:
-        inputs = {up: futures[up].result() for up in UPSTREAM[name]}
+        inputs = {up: given[up] if up in given else futures[up].result() for up in UPSTREAM[name]}
         return _write_read(spark, build_table(spark, name, inputs, run_ts), target, name)
 
     # One thread per table: a table's thread waits for its inputs, so every table must be
@@ -283,16 +286,23 @@ def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return check_counts(tables, CHECKS)
 
 
-def gated_build(spark: SparkSession, raw: Mapping[str, DataFrame], target: str,
+def newest_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The last published contents of every staged and mart table under ``root``."""
+    runs = {name: latest_run(spark, table_path(root, name)) for name in [*STAGED, *MART_TABLES]}
+    return {name: spark.read.parquet(run) for name, run in runs.items() if run}
+
+
+def gated_build(spark: SparkSession, raw: Mapping[str, DataFrame], root: str,
                 run_ts: dt.datetime | None = None) -> DataFrame:
     """Build the mart layer by layer and write a mart table only when every check on every
-    table upstream of it passes; a blocked table keeps its previous contents.
+    table upstream of it passes. Each table is published by itself, so a blocked one keeps its
+    previous contents (``newest_tables``).
 
     Staged tables are checked before dimensions are built and dimensions before facts.
     Returns table_name, written, blocking_failures for the eight mart tables.
     """
     run_ts = run_ts or now_utc()
-    tables: dict[str, DataFrame] = dict(_write_layer(spark, stage_all(raw), target))
+    tables: dict[str, DataFrame] = _publish_layer(stage_all(raw), root)
     failing: dict[str, set[Check]] = {}
 
     def run_checks(names: list[str]) -> None:
@@ -318,6 +328,6 @@ def gated_build(spark: SparkSession, raw: Mapping[str, DataFrame], target: str,
                 continue
             frames[name] = build_table(spark, name, tables, run_ts)
             result.append((name, True, 0))
-        tables.update(_write_layer(spark, frames, target))
+        tables.update(_publish_layer(frames, root))
         run_checks(list(frames))
     return spark.createDataFrame(result, "table_name string, written boolean, blocking_failures bigint")

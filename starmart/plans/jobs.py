@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators import quality as Q
 from starmart.plans import booking_analytics as BA
 from starmart.plans import build as B
+from starmart.plans import deliveries as DEL
 from starmart.plans import guest_analytics as GA
 from starmart.plans import incremental as INC
 from starmart.plans import ingest as ING
@@ -26,7 +27,6 @@ from starmart.sources import csv_files as CSV
 from starmart.sources.tables import (
     input_tag,
     materialize_view,
-    new_run,
     publish_table,
     read_input,
     table_path,
@@ -154,8 +154,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run writes a folder of its own, which lacks the tables that the gate blocks."""
-    return B.gated_build(spark, B.read_raw(spark, data_dir), warehouse_root(spark, input_tag(data_dir), "gated_mart", new_run()))
+    """Which mart tables passed the gate and were published; the others stay as they were."""
+    return B.gated_build(spark, B.read_raw(spark, data_dir), warehouse_root(spark, input_tag(data_dir), "gated_mart"))
 
 
 def check_not_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,14 +363,26 @@ def hotel_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- ingest --------------------------------------------------------------------------
 
+def _deliveries(spark: SparkSession, data_dir: str) -> str:
+    return warehouse_root(spark, input_tag(data_dir), "deliveries")
+
+
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ING.load_files(read_input(spark, data_dir, "feed_lines"), warehouse_root(spark, input_tag(data_dir), "ingest"))
+    """Load delivered CSV files, each wholly or not at all, and report their rows."""
+    return ING.load_files(read_input(spark, data_dir, "feed_lines"), _deliveries(spark, data_dir))
 
 
 def csv_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = warehouse_root(spark, input_tag(data_dir), "ingest_quarantine")
-    ING.load_with_quarantine(read_input(spark, data_dir, "feed_lines"), target)
-    return ING.classify_lines(read_input(spark, data_dir, "feed_lines"))
+    """Load delivered CSV files line by line: which lines are rows, and what is wrong with the others."""
+    delivered = ING.load_files(read_input(spark, data_dir, "feed_lines"), _deliveries(spark, data_dir))
+    return ING.line_report(spark, _deliveries(spark, data_dir)).join(delivered.select("file_name"), "file_name", "left_semi")
+
+
+def deliveries_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load delivered CSV files, publish the star schema built from all of them, and summarise
+    each hotel from it."""
+    DEL.deliver(read_input(spark, data_dir, "feed_lines"), _deliveries(spark, data_dir))
+    return DEL.hotel_summary(DEL.published_mart(spark, _deliveries(spark, data_dir)))
 
 
 # ---- incremental loads ---------------------------------------------------------------

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from starmart.plans import incremental, jobs
 from starmart.plans.booking_analytics import bookings_fx_asof_revenue
-from starmart.plans.ingest import data_lines, parsed_quarantine
+from starmart.plans.ingest import load_files, quarantined_lines
+from tests.compare import normalise
 
 
 def _ids(df):
@@ -70,9 +71,10 @@ def _made(path):
     return path
 
 
-def test_lines_of_unknown_feeds_are_quarantined(spark):
+def test_lines_of_unknown_feeds_are_quarantined(spark, scratch_dir):
     lines = spark.createDataFrame([("menus_p1_1.csv", 1, "h"), ("menus_p1_1.csv", 2, "soup,1")], "file_name string, line_no long, line string")
-    assert [(r.line, r.reason) for r in parsed_quarantine(data_lines(lines)).collect()] == [("soup,1", "field_count")]
+    assert [(r.status, r.rows) for r in load_files(lines, scratch_dir).collect()] == [("failed", 0)]
+    assert [(r.line, r.reason) for r in quarantined_lines(spark, scratch_dir).collect()] == [("soup,1", "field_count")]
 
 
 def test_bookings_after_the_last_rate_use_it(spark):
@@ -85,3 +87,25 @@ def test_bookings_after_the_last_rate_use_it(spark):
         "currency string, rate_date date, rate_to_idr double")
     got = {r.booking_id: r.gross_at_daily_rate for r in bookings_fx_asof_revenue(bookings, rates).collect()}
     assert got == {"late": 4000.0, "between": 1000.0, "early": None, "ended": 7.0}
+
+
+def test_streams_read_tables_of_many_files(spark, data_root, scratch_dir):
+    names = ["raw_pos_transactions", "raw_marketing_performance"]
+    half = F.pmod(F.hash(F.col("loaded_at"), F.col("item_name")), F.lit(2)) == 0
+    rows = {n: spark.read.parquet(f"{data_root}/sf0.001/{n}.parquet") for n in names}
+    path = lambda n: f"{scratch_dir}/many/{n}.parquet"
+    rows[names[0]].where(half).repartition(3).write.parquet(path(names[0]))
+    rows[names[1]].repartition(3).write.parquet(path(names[1]))
+
+    def streamed():
+        assert jobs.pos_stream_ingest(spark, scratch_dir + "/many").count() == jobs.stage_pos_transactions(spark, scratch_dir + "/many").count() > 0
+        return [normalise(job(spark, scratch_dir + "/many").collect()) for job in (jobs.pos_stream_hotel_daily_revenue, jobs.marketing_stream_campaign_totals)]
+
+    first = streamed()
+    rows[names[0]].where(~half).write.mode("append").parquet(path(names[0]))
+    second = streamed()
+    assert second[0] != first[0] and second[1] == first[1]
+    assert second == [normalise(job(spark, f"{data_root}/sf0.001").collect()) for job in (jobs.pos_stream_hotel_daily_revenue, jobs.marketing_stream_campaign_totals)]
+    # a replaced file
+    rows[names[0]].where(half).repartition(2).write.mode("overwrite").parquet(path(names[0]))
+    assert streamed() == first
