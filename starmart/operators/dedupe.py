@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def total_order(df: DataFrame, ranking: Sequence[Column], exclude: Sequence[str] = ()) -> list[Column]:
+def total_order(df: DataFrame, ranking: Sequence[Column | str], exclude: Sequence[str] = ()) -> list[Column]:
     """``ranking`` followed by every other column ascending, so that ties have one winner."""
     rest = [F.col(c).asc() for c in df.columns if c not in exclude]
     return list(ranking) + rest
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column], exclude: Sequence[str] = ()) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column | str], exclude: Sequence[str] = ()) -> DataFrame:
     """Keep, per ``keys`` (NULL is one group), the first row by ``ranking``; remaining
     columns ascending break ties. Fields are never merged across rows."""
     w = Window.partitionBy(*keys).orderBy(*total_order(df, ranking, exclude))

@@ -188,13 +188,17 @@ def currency_exposure(raw_bookings: DataFrame) -> DataFrame:
     return agg.withColumn("share_gross", F.try_divide(F.col("gross_idr"), F.sum("gross_idr").over(Window.partitionBy(F.lit(1)))))
 
 
+def occupying_stays(stg_bookings: DataFrame) -> DataFrame:
+    """Bookings that take a room from check-in to the night before check-out."""
+    return stg_bookings.where(
+        F.col("booking_status").isin(*OCCUPYING_STATUSES) & F.col("hotel_name").isNotNull()
+        & (F.col("check_out_date") > F.col("check_in_date")))
+
+
 def room_nights_by_hotel_day(stg_bookings: DataFrame) -> DataFrame:
     """Rooms occupied, arrivals and room revenue per hotel and night; each stay occupies a
     room every night from check-in to the night before check-out."""
-    stays = stg_bookings.where(
-        F.col("booking_status").isin(*OCCUPYING_STATUSES) & F.col("hotel_name").isNotNull()
-        & (F.col("check_out_date") > F.col("check_in_date"))
-    ).select(
+    stays = occupying_stays(stg_bookings).select(
         "hotel_name", "check_in_date", "check_out_date",
         (F.coalesce(F.col("net_revenue_idr"), F.lit(0.0)) / F.datediff("check_out_date", "check_in_date")).alias("nightly"),
     )
@@ -206,6 +210,50 @@ def room_nights_by_hotel_day(stg_bookings: DataFrame) -> DataFrame:
     )
 
 
+# A Monday; weeks are counted from here.
+_FIRST_MONDAY = dt.date(1970, 1, 5)
+
+
+def stays_by_hotel_week(stg_bookings: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Occupied and available room nights, arrivals and length of stay per hotel and week.
+
+    Stays and rooms are counted from their first and last days alone: a room that becomes occupied
+    adds the days left of its week, and seven to every week after, until it is free again. So a
+    stay costs two rows, however long it is.
+    """
+    stays = occupying_stays(stg_bookings).select("hotel_name", "check_in_date", "check_out_date")
+    length = F.datediff("check_out_date", "check_in_date")
+    none = F.lit(0)
+
+    def events(rows: DataFrame, day: str, used: int, offered: int, arrivals=none, nights=none) -> DataFrame:
+        return rows.where(F.col(day).isNotNull() & F.col("hotel_name").isNotNull()).select(
+            "hotel_name", F.datediff(day, F.lit(_FIRST_MONDAY)).alias("day"), F.lit(used).alias("used"), F.lit(offered).alias("offered"),
+            arrivals.alias("arrivals"), nights.alias("nights"))
+
+    changes = (
+        events(stays, "check_in_date", 1, 0, F.lit(1), length).unionByName(events(stays, "check_out_date", -1, 0))
+        .unionByName(events(rooms, "first_night", 0, 1))
+        .unionByName(events(rooms.withColumn("after", F.date_add("last_night", 1)), "after", 0, -1))
+    )
+    left = 7 - F.pmod("day", F.lit(7))  # days of the week from the event on
+    weekly = changes.groupBy("hotel_name", F.floor(F.col("day") / 7).alias("week")).agg(
+        F.sum("used").alias("used"), F.sum(F.col("used") * left).alias("used_now"), F.sum("offered").alias("offered"),
+        F.sum(F.col("offered") * left).alias("offered_now"), F.sum("arrivals").alias("arrivals"), F.sum("nights").alias("nights"))
+    earlier = Window.partitionBy("hotel_name").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c: 7 * F.coalesce(F.sum(c).over(earlier), none)
+    running = weekly.select(
+        "hotel_name", "week", F.lead("week").over(Window.partitionBy("hotel_name").orderBy("week")).alias("next"),
+        (before("used") + F.col("used_now")).alias("room_nights"), (before("offered") + F.col("offered_now")).alias("available_nights"),
+        (before("used") + 7 * F.col("used")).alias("used_after"), (before("offered") + 7 * F.col("offered")).alias("offered_after"), "arrivals", "nights")
+    # weeks without an event stay as the last event left them
+    quiet = running.where((F.col("used_after") > 0) & (F.col("next") > F.col("week") + 1)).select(
+        "hotel_name", F.explode(F.sequence(F.col("week") + 1, F.col("next") - 1)).alias("week"), F.col("used_after").alias("room_nights"),
+        F.col("offered_after").alias("available_nights"), none.cast("long").alias("arrivals"), none.cast("long").alias("nights"))
+    return running.select(*quiet.columns).unionByName(quiet).where(F.col("room_nights") > 0).select(
+        "hotel_name", F.date_add(F.lit(_FIRST_MONDAY), (F.col("week") * 7).cast("int")).alias("week_start"), "room_nights", "available_nights",
+        safe_ratio("room_nights", "available_nights").alias("occupancy"), "arrivals", safe_ratio("nights", "arrivals").alias("avg_stay"))
+
+
 def infer_exchange_rates(raw_bookings: DataFrame) -> DataFrame:
     """Rate to IDR per currency: the exact median of recorded IDR total / (rate x nights)."""
     cur = upper_code("Currency")

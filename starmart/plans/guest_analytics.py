@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import MONEY, money_sum, to_decimal
 from starmart.functions.text import blank_to_null, normalize_email, title_case, trim_text
+from starmart.operators.dedupe import keep_first
 from starmart.operators.graph import connected_components
 from starmart.plans import vocabulary as V
-from starmart.plans.marts import best_customer_profiles
+from starmart.plans.marts import best_customer_profiles, profile_ranking
 from starmart.plans.reports import stayed
 
 # Surrogate key of the guest member (MD5 of its id text).
@@ -158,3 +159,54 @@ def customer_scd2_history(snapshots: DataFrame) -> DataFrame:
     return starts.withColumn("valid_to", F.lead("valid_from").over(wv)).withColumn(
         "is_current", F.col("valid_to").isNull()
     )
+
+
+def revenue_by_tier_at_booking(stg_bookings: DataFrame, history: DataFrame) -> DataFrame:
+    """Bookings and net revenue by the loyalty tier that guests held on the day they booked, beside
+    the tier they hold now; NULL where ``history`` (type 2 versions) doesn't say.
+
+    Bookings are summed per guest and day before they meet the guest's few versions, so a guest with
+    very many bookings costs a row a day, and no version is spread over its days.
+    """
+    versions = history.groupBy("customer_id").agg(
+        F.collect_list(F.struct("valid_from", "valid_to", "loyalty_tier")).alias("versions"),
+        F.max(F.when(F.col("is_current"), F.col("loyalty_tier"))).alias("tier_now"),
+    )
+    day = F.col("booking_created_at")
+    in_force = F.filter("versions", lambda v: (v.valid_from <= day) & (v.valid_to.isNull() | (v.valid_to > day)))
+    daily = stg_bookings.groupBy("customer_id", "booking_created_at").agg(F.count("*").alias("n"), money_sum("net_revenue_idr").alias("net"))
+    return daily.join(versions, "customer_id", "left").groupBy(F.get(in_force, F.lit(0))["loyalty_tier"].alias("tier_at_booking"), "tier_now").agg(
+        F.sum("n").alias("bookings"), F.coalesce(money_sum("net"), F.lit(0).cast(MONEY)).cast("double").alias("net_revenue"))
+
+
+def guest_groups(stg_customers: DataFrame, contacts: DataFrame, most_guests: int = 10) -> DataFrame:
+    """``customer_id, guest_id``: ids that share an e-mail or a phone number, also through others,
+    belong to one guest, named by the smallest id.
+
+    Details come from the profiles and from ``contacts``. One that more than ``most_guests`` ids give
+    is a placeholder and links nobody.
+    """
+    ids = stg_customers.where(F.col("customer_id").isNotNull())
+    guests = ids.select("customer_id").distinct()
+    profiles = ids.select("customer_id", F.explode(F.array(
+        F.struct(F.lit("email").alias("kind"), F.col("email").alias("value")), F.struct(F.lit("phone").alias("kind"), F.col("phone").alias("value")))).alias("d"))
+    given = contacts.select(trim_text("customer_id").alias("customer_id"), F.struct("kind", "value").alias("d")).join(guests, "customer_id", "left_semi")
+    value = F.when(F.col("d.kind") == "email", normalize_email("d.value")).when(F.col("d.kind") == "phone", F.regexp_replace("d.value", "[^0-9]", ""))
+    details = profiles.unionByName(given).select("customer_id", "d.kind", value.alias("value")).where(F.col("value") != "").distinct()
+    personal = details.groupBy("kind", "value").agg(F.count("*").alias("n")).where(F.col("n").between(2, most_guests))
+    links = details.join(personal, ["kind", "value"]).select("customer_id", F.concat_ws(":", "kind", "value").alias("link"))
+    return connected_components(guests, links, "customer_id", "link").withColumnRenamed("component", "guest_id")
+
+
+def merged_guests(stg_customers: DataFrame, stg_bookings: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per guest of ``groups`` (``guest_id`` of each ``customer_id``): the best whole profile
+    of all its ids, and their stays."""
+    ties = ["customer_id", "full_name", "phone", "city", "nationality", "loyalty_tier"]
+    best = keep_first(stg_customers.join(groups, "customer_id"), ["guest_id"], [*profile_ranking(), *ties])
+    members = groups.groupBy("guest_id").agg(F.count("*").alias("member_ids"))
+    stays = stg_bookings.where(stayed()).join(groups, "customer_id").groupBy("guest_id").agg(
+        F.count_distinct("booking_id").alias("bookings"), money_sum("net_revenue_idr").alias("room_revenue"))
+    return best.join(members, "guest_id").join(stays, "guest_id", "left").select(
+        "guest_id", "member_ids", "full_name", "email", "phone", "city", "nationality",
+        F.coalesce("loyalty_tier", F.lit(V.DEFAULT_TIER)).alias("loyalty_tier"), F.coalesce("bookings", F.lit(0)).alias("bookings"),
+        F.coalesce("room_revenue", F.lit(0).cast(MONEY)).cast("double").alias("room_revenue"))

@@ -19,6 +19,7 @@ from starmart.plans import incremental as INC
 from starmart.plans import ingest as ING
 from starmart.plans import marketing_analytics as MA
 from starmart.plans import marts as M
+from starmart.plans import month_close as CLOSE
 from starmart.plans import pos_analytics as PA
 from starmart.plans import reports as R
 from starmart.plans import risk_model as RISK
@@ -231,6 +232,10 @@ def room_nights_by_hotel_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return BA.room_nights_by_hotel_day(_bookings(spark, data_dir))
 
 
+def stays_by_hotel_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BA.stays_by_hotel_week(_bookings(spark, data_dir), read_input(spark, data_dir, "hotel_rooms"))
+
+
 def infer_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return BA.infer_exchange_rates(read_input(spark, data_dir, "raw_bookings"))
 
@@ -281,6 +286,18 @@ def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(history, warehouse_root(spark, input_tag(data_dir), "history"), "customer_history")
 
 
+def revenue_by_tier_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    history = GA.customer_scd2_history(read_input(spark, data_dir, "customer_snapshots"))
+    return GA.revenue_by_tier_at_booking(_bookings(spark, data_dir), history)
+
+
+def merge_duplicate_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per guest, stored as ``merged_guests``; ``guest_ids`` tells whose each id is."""
+    root, customers = warehouse_root(spark, input_tag(data_dir), "guests"), _customers(spark, data_dir)
+    groups = publish_table(GA.guest_groups(customers, read_input(spark, data_dir, "guest_contacts")), root, "guest_ids")
+    return publish_table(GA.merged_guests(customers, _bookings(spark, data_dir), groups), root, "merged_guests")
+
+
 # ---- POS analytics -------------------------------------------------------------------
 
 def _pos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,6 +370,10 @@ def marketing_vs_actual_bookings(spark: SparkSession, data_dir: str) -> DataFram
     return MA.marketing_vs_actual_bookings(_marketing(spark, data_dir), _bookings(spark, data_dir))
 
 
+def campaign_share_of_actual_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MA.campaign_share_of_actual_revenue(_bookings(spark, data_dir), _marketing(spark, data_dir))
+
+
 def marketing_grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return MA.marketing_grain_conflicts(_marketing(spark, data_dir))
 
@@ -404,6 +425,13 @@ def fact_bookings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         "booking_id", "booking_status", "check_out_date_key", "gross_revenue_idr", "net_revenue_idr", "last_change_id")
 
 
+def month_end_revenue_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue on the books per hotel at the end of each month of the half-year that the feeds cover."""
+    closes = [dt.date(2024, month + 1, 1) - dt.timedelta(1) for month in range(1, 7)]
+    return CLOSE.month_end_close(read_input(spark, data_dir, "raw_bookings"), read_input(spark, data_dir, "booking_updates"),
+                                 warehouse_root(spark, input_tag(data_dir), "closes"), closes)
+
+
 # ---- streams -------------------------------------------------------------------------
 
 def _stream_root(spark: SparkSession, data_dir: str, job: str, table: str) -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import literal_key, surrogate_key
@@ -37,16 +37,20 @@ def completeness(*cols: str):
     return total
 
 
-def best_customer_profiles(stg_customers: DataFrame) -> DataFrame:
-    """One whole staged row per customer_id: valid email first, then the most complete
-    profile (phone, city, tier), then the latest joined_date, then the smallest email."""
-    ranking = [
+def profile_ranking() -> list[Column]:
+    """Best profile first: a valid email, then the most complete one (phone, city, tier), then the
+    latest joined_date, then the smallest email."""
+    return [
         F.col("is_email_valid").desc(),
         completeness("phone", "city", "loyalty_tier").desc(),
         F.col("joined_date").desc_nulls_last(),
         F.col("email").asc_nulls_first(),
     ]
-    return keep_first(stg_customers, ["customer_id"], ranking)
+
+
+def best_customer_profiles(stg_customers: DataFrame) -> DataFrame:
+    """One whole staged row per customer_id, the best by ``profile_ranking``."""
+    return keep_first(stg_customers, ["customer_id"], profile_ranking())
 
 
 def dim_customer(stg_customers: DataFrame, run_ts: dt.datetime) -> DataFrame:

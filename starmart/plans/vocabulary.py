@@ -21,6 +21,9 @@ UNKNOWN_STATUS = "Unknown"
 # Statuses meaning the guest actually stayed.
 STAYED_STATUSES = ("Checked In", "Checked Out")
 
+# Statuses of bookings that bring no revenue.
+LOST_STATUSES = ("Cancelled", "No Show")
+
 # POS item: canonical name -> lower-cased, trimmed aliases and typos. Others are title-cased.
 ITEM_ALIASES = invert_vocabulary(
     {
