@@ -14,6 +14,7 @@ from starmart.operators import quality as Q
 from starmart.plans import booking_analytics as BA
 from starmart.plans import build as B
 from starmart.plans import deliveries as DEL
+from starmart.plans import forecast as FC
 from starmart.plans import guest_analytics as GA
 from starmart.plans import incremental as INC
 from starmart.plans import ingest as ING
@@ -236,6 +237,11 @@ def stays_by_hotel_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return BA.stays_by_hotel_week(_bookings(spark, data_dir), read_input(spark, data_dir, "hotel_rooms"))
 
 
+def room_night_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Room nights of the seven weeks from 6 May 2024, as known at the end of April."""
+    return FC.room_night_forecast(_bookings(spark, data_dir), dt.date(2024, 5, 1), dt.date(2024, 5, 6), 7)
+
+
 def infer_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return BA.infer_exchange_rates(read_input(spark, data_dir, "raw_bookings"))
 
