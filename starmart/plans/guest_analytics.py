@@ -15,6 +15,7 @@ from starmart.operators.graph import connected_components
 from starmart.plans import vocabulary as V
 from starmart.plans.marts import best_customer_profiles, profile_ranking
 from starmart.plans.reports import stayed
+from starmart.sources.parts import digest, updated
 
 # Surrogate key of the guest member (MD5 of its id text).
 GUEST_KEY = hashlib.md5(V.GUEST_ID.encode()).hexdigest()
@@ -210,3 +211,28 @@ def merged_guests(stg_customers: DataFrame, stg_bookings: DataFrame, groups: Dat
         "guest_id", "member_ids", "full_name", "email", "phone", "city", "nationality",
         F.coalesce("loyalty_tier", F.lit(V.DEFAULT_TIER)).alias("loyalty_tier"), F.coalesce("bookings", F.lit(0)).alias("bookings"),
         F.coalesce("room_revenue", F.lit(0).cast(MONEY)).cast("double").alias("room_revenue"))
+
+
+def guest_activity(stg_bookings: DataFrame, stg_pos: DataFrame) -> DataFrame:
+    """``hotel_name, data_day, customer_id``: who checked in or bought something at a hotel on a day."""
+    rows = stg_bookings.where(stayed()).select("hotel_name", F.col("check_in_date").alias("data_day"), "customer_id").unionByName(
+        stg_pos.select("hotel_name", F.col("transaction_date").alias("data_day"), "customer_id"))
+    return rows.dropna().where(F.col("hotel_name") != V.UNKNOWN_MEMBER)
+
+
+def daily_guest_sketches(activity: DataFrame, root: str, precision: int = 14) -> DataFrame:
+    """``hotel_name, data_day, guests``: a distinct-count sketch of each hotel and day, stored under
+    ``root``. Only days whose guests have changed are summarised again. With 2^``precision``
+    registers, estimates are off by 0.8% on average, and small counts are exact."""
+    days = activity.distinct().groupBy("data_day").agg(digest(activity.columns).alias("digest"))
+    return updated(root, days, lambda changed: activity.join(changed, "data_day", "left_semi").groupBy("hotel_name", "data_day").agg(
+        F.hll_sketch_agg("customer_id", F.lit(precision)).alias("guests")))
+
+
+def active_guests_by_period(sketches: DataFrame) -> DataFrame:
+    """Estimated guests per hotel and day, month and year, from daily sketches alone."""
+    period = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("period"), F.trunc("data_day", name).alias("period_start")) if name != "day"
+        else F.struct(F.lit(name).alias("period"), F.col("data_day").alias("period_start")) for name in ("day", "month", "year")])).alias("p")
+    return sketches.select("hotel_name", "guests", period).groupBy("hotel_name", "p.period", "p.period_start").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("guests")).alias("guests"))

@@ -358,6 +358,12 @@ def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return PA.approx_top_items(_pos(spark, data_dir))
 
 
+def active_guests_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated guests per hotel and day, month and year, from summaries stored per day."""
+    activity = GA.guest_activity(_bookings(spark, data_dir), _pos(spark, data_dir))
+    return GA.active_guests_by_period(GA.daily_guest_sketches(activity, warehouse_root(spark, input_tag(data_dir), "guest_days")))
+
+
 # ---- marketing analytics -------------------------------------------------------------
 
 def _marketing(spark: SparkSession, data_dir: str) -> DataFrame:
