@@ -22,6 +22,7 @@ from starmart.plans import marketing_analytics as MA
 from starmart.plans import marts as M
 from starmart.plans import month_close as CLOSE
 from starmart.plans import pos_analytics as PA
+from starmart.plans import quality_history as QH
 from starmart.plans import reports as R
 from starmart.plans import risk_model as RISK
 from starmart.plans import staging as S
@@ -155,6 +156,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(report, warehouse_root(spark, input_tag(data_dir), "reports"), "quality_report")
 
 
+def quality_history_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the checks on the fact tables stood after each day of data."""
+    tables = mart(spark, data_dir)
+    return QH.quality_history(QH.daily_values(tables, warehouse_root(spark, input_tag(data_dir), "checked_days")), tables)
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which mart tables passed the gate and were published; the others stay as they were."""
     return B.gated_build(spark, B.read_raw(spark, data_dir), warehouse_root(spark, input_tag(data_dir), "gated_mart"))

@@ -19,12 +19,14 @@ def digest(columns: Sequence[str]) -> Column:
     return F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(row))), F.hex(F.sum(F.xxhash64(F.lit(1), row).bitwiseAND((1 << 30) - 1))))
 
 
-def same_part(part: Sequence[str], a: DataFrame, b: DataFrame) -> Column:
-    """Whether rows belong to the same part; NULL is a value of its own."""
+def of_parts(rows: DataFrame, parts: DataFrame, columns: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows that agree with one of ``parts`` in ``columns``, or with none (``left_anti``); NULL is a
+    value of its own."""
+    named = parts.select(*[F.col(c).alias(f"__part_{c}") for c in columns])
     match = F.lit(True)
-    for c in part:
-        match = match & a[c].eqNullSafe(b[c])
-    return match
+    for c in columns:
+        match = match & F.col(c).eqNullSafe(F.col(f"__part_{c}"))
+    return rows.join(named, match, how)
 
 
 def updated(root: str, current: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -41,8 +43,8 @@ def updated(root: str, current: DataFrame, compute: Callable[[DataFrame], DataFr
     current = current.checkpoint()
     newest = latest_run(spark, table_path(root, PARTS))
     known = spark.read.parquet(newest) if newest else None
-    kept = known and known.join(current, same_part([*part, "digest"], known, current), "left_semi")
-    changed = current.join(known, same_part([*part, "digest"], current, known), "left_anti").checkpoint() if newest else current
+    kept = known and of_parts(known, current, [*part, "digest"])
+    changed = of_parts(current, known, [*part, "digest"], "left_anti").checkpoint() if newest else current
     load = new_run()
     if not newest or not changed.isEmpty():
         compute(changed.drop("digest")).write.parquet(table_path(table_path(root, ROWS), f"load={load}"))
@@ -50,4 +52,4 @@ def updated(root: str, current: DataFrame, compute: Callable[[DataFrame], DataFr
         added = changed.withColumn("load", F.lit(load))
         known = publish_table(kept.unionByName(added) if newest else added, root, PARTS)
     rows = spark.read.parquet(table_path(root, ROWS))
-    return rows.join(known, same_part([*part, "load"], rows, known), "left_semi").drop("load")
+    return of_parts(rows, known, [*part, "load"]).drop("load")
