@@ -236,3 +236,15 @@ def active_guests_by_period(sketches: DataFrame) -> DataFrame:
         else F.struct(F.lit(name).alias("period"), F.col("data_day").alias("period_start")) for name in ("day", "month", "year")])).alias("p")
     return sketches.select("hotel_name", "guests", period).groupBy("hotel_name", "p.period", "p.period_start").agg(
         F.hll_sketch_estimate(F.hll_union_agg("guests")).alias("guests"))
+
+
+def guest_hotel_revenue(fact_bookings: DataFrame, fact_pos: DataFrame) -> DataFrame:
+    """Stayed bookings and point-of-sale lines of each guest at each hotel, with their revenue. Over
+    facts stored in buckets by customer and hotel, it needs no shuffle."""
+    keys = ["customer_key", "hotel_key"]
+    rooms = fact_bookings.where(stayed()).groupBy(*keys).agg(F.count("*").alias("bookings"), money_sum("net_revenue_idr").alias("room_revenue"))
+    pos = fact_pos.groupBy(*keys).agg(F.count("*").alias("pos_lines"), money_sum("total_amount").alias("fb_revenue"))
+    none = F.lit(0).cast(MONEY)
+    return rooms.join(pos, keys, "full").select(
+        *keys, F.coalesce("bookings", F.lit(0)).alias("bookings"), F.coalesce("room_revenue", none).alias("room_revenue"),
+        F.coalesce("pos_lines", F.lit(0)).alias("pos_lines"), F.coalesce("fb_revenue", none).alias("fb_revenue"))

@@ -27,6 +27,7 @@ from starmart.plans import reports as R
 from starmart.plans import risk_model as RISK
 from starmart.plans import staging as S
 from starmart.sources import csv_files as CSV
+from starmart.sources.buckets import store_bucketed
 from starmart.sources.tables import (
     input_tag,
     materialize_view,
@@ -273,6 +274,14 @@ def top_guests_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     return GA.top_guests_per_hotel(t["dim_customer"], t["dim_hotel"], t["fact_bookings"], t["fact_pos_transactions"])
 
 
+def bucketed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the bookings and point-of-sale facts in buckets by customer and hotel, then join them
+    there: what each guest brought each hotel."""
+    t, root, keys = mart(spark, data_dir), warehouse_root(spark, input_tag(data_dir), "buckets"), ["customer_key", "hotel_key"]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return GA.guest_hotel_revenue(*[store_bucketed(t[fact], root, fact, keys, buckets) for fact in ("fact_bookings", "fact_pos_transactions")])
+
+
 def loyalty_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return GA.loyalty_tier_distribution(mart(spark, data_dir)["dim_customer"])
 
