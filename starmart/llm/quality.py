@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_GRAMS = 100_000
+#: Bound on the labelled documents that the driver fits the machine on; all of their n-grams count.
+MAX_EXAMPLES = 10_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"\d+")
 _CACHED_WORDS = 300_000
@@ -42,7 +43,7 @@ def word_shape(word: str) -> str:
     if shape is None:
         if len(_shapes) >= _CACHED_WORDS:
             _shapes.clear()
-        shape = _shapes[word] = _DIGITS.sub("0", _LETTERS.sub(_case, word))[:12]
+        shape = _shapes[word] = _DIGITS.sub("0", _LETTERS.sub(_case, word))
     return shape
 
 
@@ -129,7 +130,7 @@ def train(examples: DataFrame, least: int = 5, cost: float = 0.1) -> QualityMode
     counts = examples.mapInPandas(_count, "gram string, low long, high long").groupBy("gram").agg(
         F.sum("low").alias("low"), F.sum("high").alias("high"))
     total = F.col("low") + F.col("high")
-    kept = counts.where(total >= least).orderBy(total.desc(), "gram").limit(MAX_GRAMS).toPandas()
+    kept = counts.where(total >= least).orderBy("gram").toPandas()
     grams = [tuple(g[1:].split("\t")) if g.startswith("\t") else g for g in kept.gram]
     index = {g: i for i, g in enumerate(grams)}
     rows = examples.select("text", "label").mapInPandas(_indicators(index), "label int, ids array<int>").toPandas()

@@ -46,12 +46,13 @@ THRESHOLD = 0.3
 CONTEXT = 2048
 
 
-def _scored(spark: SparkSession, data_dir: str, label: str, folds: int, held_out: int, operator: ModuleType) -> DataFrame:
+def _scored(spark: SparkSession, data_dir: str, label: str, folds: int, held_out: int, operator: ModuleType,
+            limit: int = training.MAX_EXAMPLES) -> DataFrame:
     """Train on the labelled documents outside one fold, then score all documents."""
     docs = read_input(spark, data_dir, "documents")
     labels = read_input(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label"))
     held = training.fold(F.col("doc_id"), folds) == held_out
-    model = operator.train(stored(training.examples(docs, labels, ~held)))
+    model = operator.train(stored(training.examples(docs, labels, ~held, limit)))
     scores = operator.score_documents(docs, model)
     return scores.select(
         "doc_id", F.coalesce(held, F.lit(False)).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
@@ -66,7 +67,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that each document is of good quality."""
-    return _scored(spark, data_dir, "quality", 5, 0, quality)
+    return _scored(spark, data_dir, "quality", 5, 0, quality, quality.MAX_EXAMPLES)
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ dilute it. The sentence model is trained through the noisy-or from document labe
 and then locates the offending sentences.
 
 Training takes three steps: Spark counts in how many toxic and other examples each piece
-occurs; the pieces that clearly favour toxic documents (at most :data:`MAX_PIECES`) become
-features; the driver fits their weights on the features of a bounded number of examples.
-Scoring covers whole texts.
+occurs; the pieces that clearly favour toxic documents become features; the driver fits their
+weights on the features of a bounded number of examples. Scoring covers whole texts.
 
 Defined results: null and empty texts have no sentence and score 0; with no toxic example,
 nothing is toxic; repeated rows get equal scores.
@@ -28,7 +27,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PIECES = 20_000
 PIECE = 5
 SENTENCE = re.compile(r"[^.!?\n]*[^\s.!?][^.!?\n]*[.!?]*")
 _CACHED_WORDS = 300_000
@@ -139,7 +137,7 @@ def train(examples: DataFrame) -> SentenceModel:
     rate, base = F.col("toxic") / n, (F.col("toxic") + F.col("other")) / (n + m)
     surplus = (rate - base) / F.sqrt(base * (1 - base) / n + 1e-12)
     telling = counts.where((F.col("toxic") >= 3) & (rate > 3 * F.col("other") / max(1, m)) & (surplus > 4))
-    index = {r.piece: i for i, r in enumerate(telling.orderBy(surplus.desc(), "piece").limit(MAX_PIECES).collect())}
+    index = {r.piece: i for i, r in enumerate(telling.orderBy("piece").collect())}
     if not index:
         return SentenceModel({}, -20.0)
     rows = examples.select("text", "label").mapInPandas(
