@@ -132,8 +132,9 @@ def fb_spend_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = mart(spark, data_dir)
-    return R.conversion_by_channel(t["fact_bookings"])
+    """Every staged booking is one fact row, so this report reads two columns of the bookings feed and
+    needs no mart."""
+    return R.conversion_by_channel(_bookings(spark, data_dir))
 
 
 def roas_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
