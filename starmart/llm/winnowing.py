@@ -22,8 +22,9 @@ from starmart.llm.common import WHITE_SPACE, shuffle_partitions, text_or_empty
 
 #: Group 1 is the k-gram that starts at the matched character.
 GRAM = r"(?=([^ ]{1,4}+ ?+[^ ]{0,4}+))[^ ]"
-#: Lower bits of a chosen value: its position, counted down, so that the rightmost wins.
-PLACES = 26
+#: Lower bits of a chosen value: its position, counted down, so that the rightmost wins. An array
+#: in a Spark row holds fewer than 2^28 numbers, so no position reaches the hash.
+PLACES = 28
 _LAST = (1 << PLACES) - 1
 
 
