@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.session import ensure_checkpoint_dir
@@ -27,9 +27,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def owners_of(spark: SparkSession, values: int, each: int) -> int:
+    """Into how many ranges to divide ``values`` so that one holds about ``each`` of them at most,
+    however many there are; at least one for every shuffle partition."""
+    return max(shuffle_partitions(spark), -(-values // each))
+
+
 def keep_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """The rows of ``rows`` whose id is among ``ids``, with all their columns; a null id
     matches a null id."""
     return rows.alias("r").join(
         ids.select(F.col(id_col).alias("kept_id")).alias("k"), F.col(f"r.{id_col}").eqNullSafe(F.col("k.kept_id")), "left_semi"
     )
+
+
+def by_owner(sent: DataFrame, owners: int) -> GroupedData:
+    """``sent`` grouped by its column ``owner``, in as many tasks as there are owners."""
+    return sent.repartition(owners, "owner").groupBy("owner")

@@ -26,7 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import golomb
-from starmart.llm.common import WHITE_SPACE, keep_ids, shuffle_partitions, stored, text_or_empty
+from starmart.llm.common import WHITE_SPACE, by_owner, keep_ids, owners_of, stored, text_or_empty
+
+#: Fingerprints that one owner holds, about.
+HELD = 5_000_000
 
 _SENT = "owner int, block int, n int, width int, quotients binary, remainders binary, again binary"
 _ANSWER = "block int, owner int, repeated binary"
@@ -85,10 +88,10 @@ def _suspects(owners: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
 def repeated_prints(prints: DataFrame) -> DataFrame:
     """``doc_id`` of the rows of ``doc_id, print, block`` whose print occurs more than once."""
-    owners = shuffle_partitions(prints.sparkSession)
+    owners = owners_of(prints.sparkSession, prints.count(), HELD)
     id_type = prints.schema["doc_id"].dataType.simpleString()
     sent = prints.select("block", "print").mapInPandas(_send(owners), _SENT)
-    answers = sent.groupBy("owner").applyInPandas(_answer(owners), _ANSWER)
+    answers = by_owner(sent, owners).applyInPandas(_answer(owners), _ANSWER)
     return (
         prints.select("block", "doc_id", "print").groupBy("block").cogroup(answers.groupBy("block"))
         .applyInArrow(_suspects(owners), f"doc_id {id_type}")

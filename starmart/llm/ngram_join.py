@@ -13,7 +13,8 @@ of copies is expanded into pairs:
 4. A cluster's sets, their shingles in one order, form a prefix tree. Walking it once, the
    overlaps with all other sets are carried down and shared by everything below a node; a
    branch ends where no set that isn't connected yet can still reach the similarity. Large
-   clusters are split into parts, and every two parts meet in a task of bounded size.
+   clusters are split into parts of sets of similar size. Two parts meet, in a task of bounded
+   size, only if their sizes can reach the similarity.
 
 Shingles are compared by 64-bit hashes. Defined results: a text without words (or null) has
 an empty set and links with nothing; repeated rows share their component.
@@ -28,12 +29,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.common import keep_ids, shuffle_partitions, stored
+from starmart.llm.common import by_owner, keep_ids, owners_of, stored
 from starmart.llm.shingles import mix, shingle_sets
 from starmart.operators.graph import connected_components
 
+#: Shingles that the owner of a hash range holds, about.
+HELD = 2_000_000
 #: Shingles of a cluster that one task of the join holds, about.
 PART = 500_000
+#: Sets of one band of sizes differ by less than this factor. It exceeds 5/4, so that sets of
+#: similarity 0.8 lie in the same or in neighbouring bands.
+BAND = 1.3
 
 
 def _names(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +96,7 @@ def _shared(sent: pa.Table, takers: int) -> pa.Table:
     taker = found % takers
     to = np.unique(taker)
     pack = lambda values: pa.array([values[taker == t].tobytes() for t in to], pa.binary())
-    return pa.table({"taker": pa.array(to, pa.int64()), "sets": pack(found), "counts": pack(counts.astype(np.int64))})
+    return pa.table({"owner": pa.array(to, pa.int64()), "sets": pack(found), "counts": pack(counts.astype(np.int64))})
 
 
 def _total(parts: pa.Table) -> pa.Table:
@@ -116,30 +122,32 @@ def tree_links(sets: list[np.ndarray]) -> np.ndarray:
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(grams))
     shared = int((counts > 1).sum())  # grams of one set only can't overlap and stay out of the tree
     owner, ranks = np.repeat(np.arange(k), sizes), rank[place]
-    order = np.lexsort((owner, ranks))
-    holders = np.split(owner[order], np.cumsum(counts[np.argsort(-counts, kind="stable")])[:-1])
+    holders = owner[np.lexsort((owner, ranks))]
+    held = np.concatenate([[0], np.cumsum(np.sort(counts)[::-1])])
     paths = [np.sort(r[r < shared]) for r in np.split(ranks, np.cumsum(sizes)[:-1])]
     root = np.arange(k)
-    overlap = np.zeros((max(map(len, paths)) + 1, k), np.int32)
+    overlap = np.zeros(k, np.int32)  # with the path from the root to the node reached
+
+    def walk(grams: np.ndarray, step: int) -> None:
+        for g in grams.tolist():
+            overlap[holders[held[g] : held[g + 1]]] += step
+
     before, reached = np.empty(0, np.int64), 0
     for i in sorted(range(k), key=lambda i: paths[i].astype(">u4").tobytes()):
         path, n = paths[i], len(paths[i])
         common = min(len(before), n)
         differ = np.flatnonzero(before[:common] != path[:common])
-        reached = min(reached, int(differ[0]) if len(differ) else common)
-        before = path
+        common = min(reached, int(differ[0]) if len(differ) else common)
+        walk(before[common:reached], -1)  # leave the branch
+        before, reached = path, common
         needed = -(-4 * (sizes[i] + sizes) // 9)
         needed[root == root[i]] = n + 1  # connected already
-        while True:
-            if not (overlap[reached] + (n - reached) >= needed).any():
-                break
+        while (overlap + (n - reached) >= needed).any():
             if reached == n:
-                for j in np.flatnonzero(overlap[n] >= needed).tolist():
+                for j in np.flatnonzero(overlap >= needed).tolist():
                     root[(root == root[i]) | (root == root[j])] = min(root[i], root[j])
                 break
-            for d in range(reached, min(n, reached + 8)):
-                overlap[d + 1] = overlap[d]
-                overlap[d + 1, holders[path[d]]] += 1
+            walk(path[reached : reached + 8], 1)
             reached = min(n, reached + 8)
     return root
 
@@ -152,15 +160,36 @@ def _join(key: tuple, part: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "link": pa.array([f"{group}-{r}" for r in root.tolist()])})
 
 
+def _tiles(rows: DataFrame) -> DataFrame:
+    """The sets of ``component, node, grams`` once for each task ``i, j`` that joins them. A small
+    cluster is one task; a large one is cut into parts by size, then by hash."""
+    size = F.size("grams")
+    rows = rows.withColumn("band", F.floor(F.log(size) / F.log(F.lit(BAND))).cast("int"))
+    bands = rows.groupBy("component", "band").agg(F.sum(size).alias("n"), F.count("*").alias("members"))
+    clusters = bands.groupBy("component").agg(
+        F.sum("n").alias("n"), F.sum("members").alias("members"),
+        F.map_from_entries(F.collect_list(F.struct("band", F.floor(F.col("n") / PART).cast("int") + 1))).alias("parts"),
+    ).where("members > 1")
+    small = F.col("n") <= PART
+    rows = rows.join(clusters, "component").withColumns({
+        "band": F.when(small, 0).otherwise(F.col("band")), "parts": F.when(small, F.create_map(F.lit(0), F.lit(1))).otherwise(F.col("parts"))})
+    name = lambda band, part: F.shiftleft(band.cast("long"), 32) + part
+    near = F.filter(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1), lambda b: F.map_contains_key("parts", b))
+    others = F.flatten(F.transform(near, lambda b: F.transform(F.sequence(F.lit(0), F.col("parts")[b] - 1), lambda p: name(b, p))))
+    own = name(F.col("band"), F.pmod(F.xxhash64("node"), F.col("parts")[F.col("band")]))
+    rows = rows.select("component", "node", "grams", own.alias("own"), F.explode(others).alias("other"))
+    return rows.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "grams")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: ``doc_id, n_shingles, component_id``."""
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     sketch = stored(texts.mapInArrow(_sketch, f"doc_id {kind}, n long, a long, b long"))
-    owners = shuffle_partitions(docs.sparkSession)
+    owners = owners_of(docs.sparkSession, sketch.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0], HELD)
     sent = texts.select("text").mapInArrow(_send(owners), "owner int, sets binary, counts binary, prints binary")
-    parts = sent.groupBy("owner").applyInArrow(lambda rows: _shared(rows, owners), "taker long, sets binary, counts binary")
-    shared = parts.groupBy("taker").applyInArrow(_total, "a long, shared long")
+    parts = by_owner(sent, owners).applyInArrow(lambda rows: _shared(rows, owners), "owner long, sets binary, counts binary")
+    shared = by_owner(parts, owners).applyInArrow(_total, "a long, shared long")
     nodes = sketch.where("n > 0").groupBy("a", "b", "n").agg(F.min("doc_id").alias("node"))
     nodes = stored(nodes.join(shared, "a", "left").withColumn("open", F.coalesce(F.col("shared") * 5 >= F.col("n") * 4, F.lit(False))))
 
@@ -175,12 +204,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rare = stored(rare)
     clusters = connected_components(rare.select("node"), rare)
 
-    rows = sets.join(clusters, "node")
-    parts = rows.groupBy("component").agg((F.floor(F.sum(F.size("grams")) / PART) + 1).cast("int").alias("parts"), F.count("*").alias("members"))
-    rows = rows.join(parts.where("members > 1"), "component").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    rows = rows.select("component", "node", "grams", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    rows = rows.select("component", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "node", "grams")
-    links = stored(rows.groupBy("component", "i", "j").applyInArrow(_join, f"node {kind}, link string"))
+    links = stored(_tiles(sets.join(clusters, "node")).groupBy("component", "i", "j").applyInArrow(_join, f"node {kind}, link string"))
     found = connected_components(links.select("node"), links)
 
     named = nodes.join(found, "node", "left").select("a", "b", "n", F.coalesce("component", "node").alias("component"))

@@ -11,8 +11,8 @@ sorted where it is read. Runs meet by ranges of (URL key, time, record), and eac
 merged from its runs with a loser tree, so the index holds every URL's capture history in
 order, over all archives. A URL with very many captures spans several ranges.
 
-Defined results: a null payload is empty, empty payloads equal each other, a null URL has an
-empty key, a null id is written as an empty one and holds a payload only if no other id does,
+Defined results: a null payload is empty, empty payloads equal each other, a null URL has the key
+``)/`` of an empty host, a null id is written as an empty one and holds a payload only if no other id does,
 and repeated rows make one record each.
 """
 
@@ -28,7 +28,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import shuffle_partitions, stored, text_or_empty
+from starmart.llm.common import owners_of, stored, text_or_empty
+
+#: Captures that one range of the merge holds, about.
+HELD = 200_000
 
 CAPTURE = (
     "url_key string, captured_at string, record_id string, run string, record_type string, refers_to string, "
@@ -163,8 +166,6 @@ def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for row in batch.astype(object).where(batch.notna(), None).itertuples(index=False, name=None):
             runs.setdefault(row[3], []).append(row)
-    for run in runs.values():  # in order already, but for what the exchange may have moved
-        run.sort(key=lambda r: [r[c] for c in _KEY])
     out: list[tuple] = []
     for row in merge_runs(runs.values(), _KEY):
         out.append(row)
@@ -178,4 +179,5 @@ def capture_index(spark: SparkSession, folder: str) -> DataFrame:
     """All captures of the archives in ``folder``, ordered by URL key, time and record."""
     files = spark.read.format("binaryFile").load(folder).where("length > 0").select("path", "content")
     runs = stored(files.mapInPandas(_read_runs, CAPTURE))
-    return runs.repartitionByRange(shuffle_partitions(spark), *_ORDER).mapInPandas(_merge, CAPTURE)
+    ranges = runs.repartitionByRange(owners_of(spark, runs.count(), HELD), *_ORDER)
+    return ranges.sortWithinPartitions("run", *_ORDER).mapInPandas(_merge, CAPTURE)

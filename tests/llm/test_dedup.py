@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -70,6 +71,31 @@ def test_near_duplicates_match_brute_force(documents):
     assert got == _component_by_brute_force(rows)
 
 
+def test_large_clusters_in_parts_match_brute_force(documents, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PART", 150)
+    rng = random.Random(11)
+    base = [rng.choice(WORDS) for _ in range(160)]
+    rows = []
+    for i in range(60):  # one long text, in variants and excerpts of every length
+        copy = base[: rng.choice([160, 150, 130, 110, 90, 60, 30])]
+        for _ in range(rng.randint(0, 3)):
+            copy[rng.randrange(len(copy))] = rng.choice(WORDS)
+        rows.append((i, " ".join(copy)))
+    got = {tuple(r) for r in ngram_join.near_duplicates(documents(*rows)).collect()}
+    assert got == _component_by_brute_force(rows)
+
+
+def test_tree_of_a_long_text_and_many_excerpts():
+    text = np.arange(1, 60_001, dtype=np.uint64)
+    excerpts = [text[k : k + 20] for k in range(0, 60_000, 20)]
+    near = [np.append(e[:-1], np.uint64(10**9 + k)) for k, e in enumerate(excerpts[:50])]
+    tracemalloc.start()
+    root = ngram_join.tree_links([text, *excerpts, *near])
+    assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
+    assert root.tolist() == [*range(3001), *range(1, 51)]
+
+
 def test_near_duplicates_without_rows(documents):
     assert ngram_join.near_duplicates(documents((1, "a")).limit(0)).count() == 0
 

@@ -1,9 +1,11 @@
 """Tokenizer, classifiers, fingerprints and mixing on small tables."""
 
 import random
+import re
 
 import numpy as np
 import sentencepiece
+import xxhash
 
 from starmart.llm import quality, source_mixing, toxicity, winnowing
 from starmart.llm.piece_tokenizer import PieceTokenizer, decode_documents, encode_documents
@@ -54,10 +56,29 @@ def test_quality_on_unseen_texts(spark, documents):
 
 
 def _winnowed(text):
-    """Plain version of the fingerprints' positions: the rightmost least of every window."""
-    import re
-
-    return len(re.findall(r"[^\x20\x09-\x0d]", text))
+    """Plain version of the fingerprints: (position, hash) of the rightmost least k-gram of every window."""
+    flat = re.sub(r"[\x20\x09-\x0d]+", " ", text).strip(" ")
+    grams = []
+    for i, c in enumerate(flat):
+        if c != " ":
+            first = re.match(r"[^ ]{1,4}", flat[i:]).group()
+            rest = flat[i + len(first) :]
+            space = " " if rest[:1] == " " else ""
+            grams.append(first + space + re.match(r"[^ ]{0,4}", rest[len(space) :]).group())
+    values = [xxhash.xxh64_intdigest(g.encode(), 42) >> winnowing.PLACES + 1 for g in grams]
+    chosen = set()
+    for i in range(len(values)):
+        window = values[i : i + 4]
+        chosen.add(max(i + j for j, v in enumerate(window) if v == min(window)))
+    return sorted((p, values[p]) for p in chosen)
+
+
+def test_fingerprints_match_a_plain_version(documents):
+    rng = random.Random(12)
+    texts = ["", "a", "aaaaaaaaaaaaaaaa", "ab ab ab ab ab ab ab", " é\t漢字漢字漢字漢字 x\n", "x" * 3000]
+    texts += ["".join(rng.choice("aab  \n") for _ in range(200)) for _ in range(20)]
+    for r in winnowing.fingerprints(documents(*enumerate(texts))).collect():
+        assert sorted(zip(r.positions, r.hashes)) == _winnowed(texts[r.doc_id])
 
 
 def test_fingerprints_of_edits(documents):
@@ -78,7 +99,7 @@ def test_windows_always_leave_a_fingerprint(documents):
     same = {r.doc_id: r for r in winnowing.fingerprints(documents((1, text), (2, text), (3, "a"), (4, None))).collect()}
     assert same[1].hashes == same[2].hashes and len(same[3].hashes) == 1 and same[4].hashes == []
     places = sorted(same[1].positions)
-    assert places[0] < 4 and max(np.diff(places)) <= 4 and places[-1] >= _winnowed(text) - 4
+    assert places[0] < 4 and max(np.diff(places)) <= 4 and places[-1] >= len(text.replace(" ", "")) - 4
 
 
 def test_fingerprints_survive_a_shift_without_spaces(documents):
@@ -108,3 +129,18 @@ def test_mixing_reaches_the_targets(documents):
     mixed = source_mixing.mix(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in plan)
     assert source_mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_chance_of_a_document_equals_the_fraction(spark):
+    # every source is as good as one document, or ten of equal size, with a rate of 1.67 or so
+    sizes = [(f"{k}", f"{k}-{i}", 600 // n) for k in range(400) for n in [1 if k % 2 else 10] for i in range(n)]
+    rows = spark.createDataFrame(sizes, "source string, doc_id string, size long")
+    rates = spark.createDataFrame([(f"{k}", 600, 1000.0, 1, 0.67) for k in range(400)], "source string, source_size long, target double, whole int, fraction double")
+    drawn = source_mixing.long_draws(rows, rates).collect()
+    alone = [r.more for r in drawn if int(r.source) % 2]
+    assert len(alone) == 200 and 0.57 < sum(alone) / 200 < 0.77
+    tens = {}
+    for r in drawn:
+        if int(r.source) % 2 == 0:
+            tens[r.source] = tens.get(r.source, 0) + r.more
+    assert set(tens.values()) == {6, 7} and 0.64 < sum(tens.values()) / 2000 < 0.7
