@@ -42,5 +42,5 @@ def keep_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
 
 
 def by_owner(sent: DataFrame, owners: int) -> GroupedData:
-    """``sent`` grouped by its column ``owner``, in as many tasks as there are owners."""
-    return sent.repartition(owners, "owner").groupBy("owner")
+    """``sent`` grouped by its column ``owner`` (an int from 0), each owner in a task of its own."""
+    return sent.repartitionById(owners, F.col("owner")).groupBy("owner")

@@ -96,7 +96,7 @@ def _shared(sent: pa.Table, takers: int) -> pa.Table:
     taker = found % takers
     to = np.unique(taker)
     pack = lambda values: pa.array([values[taker == t].tobytes() for t in to], pa.binary())
-    return pa.table({"owner": pa.array(to, pa.int64()), "sets": pack(found), "counts": pack(counts.astype(np.int64))})
+    return pa.table({"owner": pa.array(to, pa.int32()), "sets": pack(found), "counts": pack(counts.astype(np.int64))})
 
 
 def _total(parts: pa.Table) -> pa.Table:
@@ -188,7 +188,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketch = stored(texts.mapInArrow(_sketch, f"doc_id {kind}, n long, a long, b long"))
     owners = owners_of(docs.sparkSession, sketch.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0], HELD)
     sent = texts.select("text").mapInArrow(_send(owners), "owner int, sets binary, counts binary, prints binary")
-    parts = by_owner(sent, owners).applyInArrow(lambda rows: _shared(rows, owners), "owner long, sets binary, counts binary")
+    parts = by_owner(sent, owners).applyInArrow(lambda rows: _shared(rows, owners), "owner int, sets binary, counts binary")
     shared = by_owner(parts, owners).applyInArrow(_total, "a long, shared long")
     nodes = sketch.where("n > 0").groupBy("a", "b", "n").agg(F.min("doc_id").alias("node"))
     nodes = stored(nodes.join(shared, "a", "left").withColumn("open", F.coalesce(F.col("shared") * 5 >= F.col("n") * 4, F.lit(False))))
