@@ -254,6 +254,46 @@ def stays_by_hotel_week(stg_bookings: DataFrame, rooms: DataFrame) -> DataFrame:
         safe_ratio("room_nights", "available_nights").alias("occupancy"), "arrivals", safe_ratio("nights", "arrivals").alias("avg_stay"))
 
 
+def booking_pace(stg_bookings: DataFrame, weeks: int = 12) -> DataFrame:
+    """Room nights of each hotel and month that were booked ``weeks`` to zero weeks before the
+    month began, beside those of all stays.
+
+    A stay counts with its nights in each month it touches, so it costs a row a month, not a row
+    a night. Stays without a creation date count among all nights only.
+    """
+    first_days = F.sequence(F.trunc("check_in_date", "month"), F.trunc(F.date_sub("check_out_date", 1), "month"), F.expr("interval 1 month"))
+    stays = occupying_stays(stg_bookings).select(
+        "hotel_name", "check_in_date", "check_out_date", "booking_created_at", F.explode(first_days).alias("stay_month"))
+    nights = F.datediff(F.least("check_out_date", F.add_months("stay_month", 1)), F.greatest("check_in_date", "stay_month"))
+    days_before = F.datediff("stay_month", "booking_created_at")
+    months = stays.groupBy("hotel_name", "stay_month").agg(
+        F.sum(nights).alias("final_nights"),
+        F.array(*[F.sum(F.when(days_before >= 7 * w, nights).otherwise(0)) for w in range(weeks + 1)]).alias("booked"))
+    return months.select("hotel_name", "stay_month", "final_nights", F.posexplode("booked").alias("weeks_before", "on_books")).select(
+        "hotel_name", "stay_month", "weeks_before", "on_books", "final_nights", safe_ratio("on_books", "final_nights").alias("share"))
+
+
+def guest_trips(stg_bookings: DataFrame) -> DataFrame:
+    """Stays of a guest that follow on each other without a day between, joined into trips with
+    the hotels in the order visited.
+
+    Where a trip begins is found from one row per guest and arrival day, so an account that books
+    for very many guests costs no more rows than the calendar has days.
+    """
+    stays = occupying_stays(stg_bookings).where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "check_in_date", "check_out_date", "hotel_name").distinct()
+    days = stays.groupBy("customer_id", "check_in_date").agg(F.max("check_out_date").alias("until"))
+    by_day = Window.partitionBy("customer_id").orderBy("check_in_date")
+    before = F.max("until").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    starts = days.select("customer_id", "check_in_date", F.when(before.isNull() | (F.col("check_in_date") > before), F.col("check_in_date")).alias("start"))
+    trips = starts.select("customer_id", "check_in_date", F.last("start", ignorenulls=True).over(by_day).alias("trip_start"))
+    visits = F.array_sort(F.collect_list(F.struct("check_in_date", "check_out_date", "hotel_name")))
+    joined = stays.join(trips, ["customer_id", "check_in_date"]).groupBy("customer_id", "trip_start").agg(
+        F.max("check_out_date").alias("trip_end"), F.transform(visits, lambda v: v.hotel_name).alias("names"))
+    moves = joined.withColumn("route", F.filter("names", lambda name, i: (i == 0) | (name != F.get("names", i - 1))))
+    return moves.select("customer_id", "trip_start", "trip_end", "route", F.size(F.array_distinct("route")).cast("long").alias("hotels"))
+
+
 def infer_exchange_rates(raw_bookings: DataFrame) -> DataFrame:
     """Rate to IDR per currency: the exact median of recorded IDR total / (rate x nights)."""
     cur = upper_code("Currency")

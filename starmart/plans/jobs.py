@@ -246,6 +246,14 @@ def stays_by_hotel_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return BA.stays_by_hotel_week(_bookings(spark, data_dir), read_input(spark, data_dir, "hotel_rooms"))
 
 
+def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BA.booking_pace(_bookings(spark, data_dir))
+
+
+def guest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BA.guest_trips(_bookings(spark, data_dir))
+
+
 def room_night_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Room nights of the seven weeks from 6 May 2024, as known at the end of April."""
     return FC.room_night_forecast(_bookings(spark, data_dir), dt.date(2024, 5, 1), dt.date(2024, 5, 6), 7)
