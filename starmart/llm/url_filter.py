@@ -47,10 +47,8 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> t
 def _grams(urls: DataFrame, *kept: str) -> DataFrame:
     """A row per character of a URL's text, with the characters before it."""
     padded = F.concat(F.lit("\n" * (ORDER - 1)), F.col("text"), F.lit("\n"))
-    places = F.sequence(F.lit(1), F.char_length("text") + 1)
-    return urls.select(*kept, F.explode(places).alias("i"), padded.alias("padded")).select(
-        *kept, F.substring(F.col("padded"), F.col("i"), F.lit(ORDER)).alias("gram")
-    )
+    grams = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{ORDER}}}))."), F.lit(1))
+    return urls.select(*kept, F.explode(grams).alias("gram"))
 
 
 def _likelihoods(grams: DataFrame) -> DataFrame:
@@ -78,14 +76,16 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     urls = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     urls = urls.select("*", rule.alias("rule"), verdict.alias("verdict"), F.concat("host", "path").alias("text"))
-    urls = stored(urls.withColumn("held", F.pmod(F.xxhash64("text"), F.lit(calibration_share)) == 0))
-    texts = urls.groupBy("text", "held", "verdict").agg(F.count("*").alias("n"))
+    held = F.pmod(F.xxhash64("text"), F.lit(calibration_share)) == 0
+    # a short name of the URL goes along with its grams, as the URL itself would grow with their number
+    urls = stored(urls.withColumns({"held": held, "name": F.unhex(F.md5("text"))}))
+    texts = urls.groupBy("text", "name", "held", "verdict").agg(F.count("*").alias("n"))
     seen = [F.sum(F.when((F.col("verdict") == v) & ~F.col("held"), F.col("n")).otherwise(0)).cast("double").alias(v) for v in ("allow", "block")]
     ratios = _likelihoods(stored(_grams(texts, "n", "held", "verdict").groupBy("gram").agg(*seen)))
     scores = stored(
-        _grams(texts, "text").join(ratios, "gram").groupBy("text").agg(F.avg(F.log("block") - F.log("allow")).alias("score"))
+        _grams(texts, "name").join(ratios, "gram").groupBy("name").agg(F.avg(F.log("block") - F.log("allow")).alias("score"))
     )
-    judged = urls.join(scores, "text", "left")
+    judged = urls.join(scores, "name", "left")
     middle = judged.where("held").agg(*[
         F.avg(F.when(F.col("verdict") == v, F.col("score"))).alias(v) for v in ("allow", "block")
     ]).first()

@@ -65,3 +65,9 @@ def test_language_model_tells_similar_urls(spark):
     pages = spark.createDataFrame([*enumerate(rows)], "page_id long, url string")
     got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [("allow", "a.com/"), ("block", "b.com/")]).collect()}
     assert [got[i] for i in range(400, 440)] == ["allow"] * 20 + ["block"] * 20
+
+
+def test_very_long_urls(spark):
+    pages = spark.createDataFrame([(1, "http://x.org/" + "é𝒳x" * 30_000), (2, "http://b.com/x"), (3, None)], "page_id long, url string")
+    got = {r.page_id: r for r in url_filter.judge_urls(pages, URL_RULES).collect()}
+    assert len(got) == 3 and len(got[1].path) == 90_001 and got[1].score is not None
