@@ -70,6 +70,15 @@ def test_overlap_pairs_matches_brute_force(spark):
     assert got == expect
 
 
+def test_components_of_a_group_with_many_links_take_few_jobs(spark):
+    pairs = spark.createDataFrame([(n, f"{k}") for n in range(30) for k in range(20)], "node int, link string")
+    spark.sparkContext.setJobGroup("components", "connected components")
+    connected_components(pairs.select("node"), pairs)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("components"))
+    assert jobs <= 15, jobs
+
+
 def test_connected_components_matches_union_find(spark):
     rng = random.Random(4)
     nodes = [f"n{i:03d}" for i in range(200)]
