@@ -37,6 +37,8 @@ from starmart.operators.graph import connected_components
 HELD = 2_000_000
 #: Shingles of a cluster that one task of the join holds, about.
 PART = 500_000
+#: Texts that a task turns into shingles at a time.
+TEXTS = 2_500
 #: Sets of one band of sizes differ by less than this factor. It exceeds 5/4, so that sets of
 #: similarity 0.8 lie in the same or in neighbouring bands.
 BAND = 1.3
@@ -49,15 +51,19 @@ def _names(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return one.view(np.int64), two.view(np.int64)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, TEXTS) for batch in batches for at in range(0, batch.num_rows, TEXTS))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches):
         sets = [*shingle_sets(batch.column(1))]
         yield pa.record_batch([batch.column(0), pa.array([*map(len, sets)], pa.int64()), *map(pa.array, _names(sets))], ["doc_id", "n", "a", "b"])
 
 
 def _send(owners: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = [*shingle_sets(batch.column(0))]
             names, sizes = _names(sets)[0], np.array([*map(len, sets)], np.int64)
             if not sizes.sum():
@@ -106,7 +112,7 @@ def _total(parts: pa.Table) -> pa.Table:
 
 
 def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches):
         sets = [*shingle_sets(batch.column(1))]
         ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
         values = np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64)

@@ -6,6 +6,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from starmart.llm import exact_dedup, golomb, line_templates, ngram_join
@@ -129,3 +130,9 @@ def test_a_leaf_can_hold_several_templates(documents):
     rows.append((99, "the order was quite unlike all others in this table"))
     got = {r.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(documents(*rows)).collect()}
     assert got == {i: int(i % 10 > 0 and i != 99) for i, _ in rows}
+
+
+def test_texts_of_a_large_batch_become_shingles_in_slices():
+    n = ngram_join.TEXTS + 1
+    batch = pa.record_batch([pa.array(range(n)), pa.array(["one two three"] * n)], ["doc_id", "text"])
+    assert [b.num_rows for b in ngram_join._sketch(iter([batch]))] == [ngram_join.TEXTS, 1]
