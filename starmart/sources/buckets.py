@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.tables import latest_run, new_run, table_path
+from starmart.sources.tables import CODEC, latest_run, new_run, table_path
 
 
 def _folder(root: str, name: str, keys: Sequence[str], buckets: int) -> str:
@@ -18,7 +18,7 @@ def store_bucketed(df: DataFrame, root: str, name: str, keys: Sequence[str], buc
     """Write ``df`` as the newest run of table ``name``, one sorted file per bucket, and read it back."""
     path = table_path(_folder(root, name, keys, buckets), new_run())
     (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-     .option("path", path).saveAsTable(_table(path)))
+     .option("compression", CODEC).option("path", path).saveAsTable(_table(path)))
     return df.sparkSession.table(_table(path))
 
 
