@@ -15,6 +15,7 @@ from starmart.operators.graph import connected_components
 from starmart.plans import vocabulary as V
 from starmart.plans.marts import best_customer_profiles, profile_ranking
 from starmart.plans.reports import stayed
+from starmart.session import ensure_checkpoint_dir
 from starmart.sources.parts import digest, updated
 
 # Surrogate key of the guest member (MD5 of its id text).
@@ -196,7 +197,8 @@ def guest_groups(stg_customers: DataFrame, contacts: DataFrame, most_guests: int
     details = profiles.unionByName(given).select("customer_id", "d.kind", value.alias("value")).where(F.col("value") != "").distinct()
     personal = details.groupBy("kind", "value").agg(F.count("*").alias("n")).where(F.col("n").between(2, most_guests))
     links = details.join(personal, ["kind", "value"]).select("customer_id", F.concat_ws(":", "kind", "value").alias("link"))
-    return connected_components(guests, links, "customer_id", "link").withColumnRenamed("component", "guest_id")
+    ensure_checkpoint_dir(links.sparkSession)
+    return connected_components(guests, links.checkpoint(), "customer_id", "link").withColumnRenamed("component", "guest_id")
 
 
 def merged_guests(stg_customers: DataFrame, stg_bookings: DataFrame, groups: DataFrame) -> DataFrame:
