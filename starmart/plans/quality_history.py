@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.quality import NOT_NULL, RELATIONSHIPS, UNIQUE
@@ -19,6 +19,8 @@ from starmart.sources.parts import digest, of_parts, updated
 
 DAY_KEY = {"fact_bookings": "booking_created_date_key", "fact_pos_transactions": "date_key", "fact_marketing_daily": "date_key"}
 FACT_CHECKS = [c for c in CHECKS if c.table in FACTS]
+COLUMNS = sorted({(c.table, c.column) for c in FACT_CHECKS})
+UNIQUE_COLUMNS = {(c.table, c.column) for c in FACT_CHECKS if c.kind == UNIQUE}
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -28,24 +30,30 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return whole
 
 
+def packed(key: str) -> Column:
+    """A surrogate key, which is hex text, in half the bytes."""
+    return F.unhex(key)
+
+
 def daily_values(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """``table_name, data_day, column_name, value, n`` for the checked columns of the facts, stored
-    under ``root``."""
+    """``table_name, column_name, data_day, value, n`` for the checked columns of the facts, stored
+    under ``root``; ``value`` is a packed key, which may have several rows a day."""
     calendar = F.broadcast(tables["dim_date"].select(F.col("date_key").alias("day_key"), F.col("date_day").alias("data_day")))
-    rows = {}
-    for fact in FACTS:
-        columns = sorted({c.column for c in FACT_CHECKS if c.table == fact})
-        dated = tables[fact].join(calendar, F.col(DAY_KEY[fact]) == F.col("day_key"), "left")
-        rows[fact] = dated.select(F.lit(fact).alias("table_name"), "data_day", *columns)
-    days = _union([r.groupBy("table_name", "data_day").agg(digest(r.columns[2:]).alias("digest")) for r in rows.values()])
+    part = ["table_name", "column_name", "data_day"]
+    columns = []
+    for fact, column in COLUMNS:
+        keys = tables[fact].select(F.col(DAY_KEY[fact]).alias("of_day"), packed(column).alias("value"))
+        columns.append(keys.join(calendar, F.col("of_day") == F.col("day_key"), "left").select(
+            F.lit(fact).alias("table_name"), F.lit(column).alias("column_name"), "data_day", "value"))
+    days = _union([own.groupBy(*part).agg(digest(["value"]).alias("digest")) for own in columns])
 
     def count(changed: DataFrame) -> DataFrame:
-        parts = []
-        for own in rows.values():
-            values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in own.columns[2:]]))
-            new = of_parts(own, changed, ["table_name", "data_day"])
-            parts.append(new.select("table_name", "data_day", values.alias("v")).groupBy("table_name", "data_day", "v.column_name", "v.value").agg(F.count("*").alias("n")))
-        return _union(parts)
+        # one row a column and day
+        new = [of_parts(own, F.broadcast(changed), part) for own in columns]
+        # values that should be unique are hardly fewer when counted
+        return _union([own.withColumn("n", F.lit(1).cast("long")) if (fact, column) in UNIQUE_COLUMNS
+                       else own.groupBy(*part, "value").agg(F.count("*").alias("n"))
+                       for own, (fact, column) in zip(new, COLUMNS)])
 
     return updated(root, days, count)
 
@@ -58,7 +66,7 @@ def quality_history(values: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
     failures = [missing.select(*column, F.lit(NOT_NULL).alias("check_type"), "data_day", F.col("n").alias("failures"))]
 
     # a value fails a unique check on the day when it occurs for the second time
-    unique = given.where(F.struct(*column).isin(*[F.struct(F.lit(c.table), F.lit(c.column)) for c in FACT_CHECKS if c.kind == UNIQUE]))
+    unique = given.where(F.struct(*column).isin(*[F.struct(F.lit(t), F.lit(c)) for t, c in UNIQUE_COLUMNS]))
     seen = unique.groupBy(*column, "value").agg(F.sort_array(F.collect_list(F.struct("data_day", "n"))).alias("days"))
     second = F.when(F.col("days")[0]["n"] > 1, F.col("days")[0]).otherwise(F.get("days", F.lit(1)))
     failures.append(seen.select(*column, F.lit(UNIQUE).alias("check_type"), second.alias("second")).where(F.col("second").isNotNull()).select(
@@ -66,7 +74,7 @@ def quality_history(values: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
 
     for check in FACT_CHECKS:
         if check.kind == RELATIONSHIPS:
-            members = tables[check.parent_table].select(F.col(check.parent_column).alias("value"))
+            members = tables[check.parent_table].select(packed(check.parent_column).alias("value"))
             orphans = given.where((F.col("table_name") == check.table) & (F.col("column_name") == check.column)).join(members, "value", "left_anti")
             failures.append(orphans.select(*column, F.lit(RELATIONSHIPS).alias("check_type"), "data_day", F.col("n").alias("failures")))
 
