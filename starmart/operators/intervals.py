@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 
 def overlap_pairs(df: DataFrame, group: Sequence[str], id_col: str, start: str, end: str,
-                  bucket_days: int = 7) -> DataFrame:
+                  bucket_days: int = 7, carry: Sequence[str] = ()) -> DataFrame:
     """Pairs of rows of one group with different ids whose half-open ``[start, end)`` date
-    intervals overlap: group columns, ``id_a < id_b``, ``overlap_days``.
+    intervals overlap: group columns, ``id_a < id_b``, ``overlap_days``, and both rows' columns
+    ``carry`` as ``<name>_a`` and ``<name>_b``.
 
     Instead of pairing every row of a group with every other (quadratic in a large group),
     each interval is listed under the fixed-width time buckets it touches and rows meet only
@@ -21,9 +22,9 @@ def overlap_pairs(df: DataFrame, group: Sequence[str], id_col: str, start: str,
     epoch = F.lit("1970-01-01").cast("date")
     b0 = F.floor(F.datediff(F.col(start), epoch) / bucket_days)
     b1 = F.floor(F.datediff(F.date_sub(F.col(end), 1), epoch) / bucket_days)
-    listed = df.select(*group, id_col, start, end, F.explode(F.sequence(b0, b1)).alias("__bucket"))
-    a = listed.select(*group, "__bucket", F.col(id_col).alias("__id_a"), F.col(start).alias("__s_a"), F.col(end).alias("__e_a"))
-    b = listed.select(*group, "__bucket", F.col(id_col).alias("__id_b"), F.col(start).alias("__s_b"), F.col(end).alias("__e_b"))
+    listed = df.select(*group, id_col, start, end, *carry, F.explode(F.sequence(b0, b1)).alias("__bucket"))
+    a = listed.select(*group, "__bucket", F.col(id_col).alias("__id_a"), F.col(start).alias("__s_a"), F.col(end).alias("__e_a"), *[F.col(c).alias(f"{c}_a") for c in carry])
+    b = listed.select(*group, "__bucket", F.col(id_col).alias("__id_b"), F.col(start).alias("__s_b"), F.col(end).alias("__e_b"), *[F.col(c).alias(f"{c}_b") for c in carry])
     joined = a.join(b, [*group, "__bucket"]).where(
         (F.col("__id_a") < F.col("__id_b")) & (F.col("__s_a") < F.col("__e_b")) & (F.col("__s_b") < F.col("__e_a"))
     )
@@ -34,6 +35,7 @@ def overlap_pairs(df: DataFrame, group: Sequence[str], id_col: str, start: str,
         F.col("__id_a").alias("id_a"),
         F.col("__id_b").alias("id_b"),
         F.datediff(F.least("__e_a", "__e_b"), overlap_start).alias("overlap_days"),
+        *[f"{c}_{side}" for c in carry for side in "ab"],
     )
 
 

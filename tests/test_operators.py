@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmart.operators.graph import connected_components
 from starmart.operators.intervals import dense_asof_table, overlap_pairs
 from starmart.operators.ranking import count_ranked_below, exact_median
+from starmart.plans.booking_analytics import overlapping_stays
 from starmart.sources.csv_lines import parse_lines
 from starmart.sources.schemas import struct_of
 
@@ -176,3 +177,13 @@ def test_dedupe_keeps_one_row_per_key(spark, data_root, folder):
     staged = jobs.stage_pos_transactions(spark, f"{data_root}/{folder}")
     raw = spark.read.parquet(f"{data_root}/{folder}/raw_pos_transactions.parquet")
     assert staged.count() == raw.select("pos_transaction_id").distinct().count()
+
+
+def test_overlapping_stays_gather_only_pairs_of_resent_bookings(spark):
+    day = lambda d: dt.date(2024, 1, d)
+    rows = [("a", 1, 4), ("b", 3, 9), ("b", 2, 9), ("c", 8, 12), ("c", 8, 12), ("d", 20, 21)]  # b was sent again
+    stays = spark.createDataFrame([("Booked", i, "g", "h", day(s), day(e)) for i, s, e in rows],
+                                  "booking_status string, booking_id string, customer_id string, hotel_name string, check_in_date date, check_out_date date")
+    found = overlapping_stays(stays)
+    assert sorted(tuple(r)[2:] for r in found.collect()) == [("a", "b", 2), ("b", "c", 1)]
+    assert found._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
