@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 WORDS = 5
-_SLICE = 2_000_000  # bytes hashed at a time; a longer text is hashed alone
+_SLICE = 500_000  # bytes hashed at a time; a longer text is hashed alone
 _rng = np.random.default_rng(20)
 _BYTE = _rng.integers(1, 1 << 63, 256, np.uint64)
 _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from starmart.llm import exact_dedup, golomb, line_templates, ngram_join
+from starmart.llm.shingles import shingle_sets
 
 WORDS = [a + b + c for a in "bdfgklmn" for b in "aeiou" for c in "bdfgklmnrs"]
 
@@ -136,3 +137,12 @@ def test_texts_of_a_large_batch_become_shingles_in_slices():
     n = ngram_join.TEXTS + 1
     batch = pa.record_batch([pa.array(range(n)), pa.array(["one two three"] * n)], ["doc_id", "text"])
     assert [b.num_rows for b in ngram_join._sketch(iter([batch]))] == [ngram_join.TEXTS, 1]
+
+
+def test_shingles_of_many_texts_take_little_memory():
+    texts = pa.array([f"{i} some words of a text " * 40 for i in range(2000)])
+    tracemalloc.start()
+    assert sum(1 for _ in shingle_sets(texts)) == 2000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000
