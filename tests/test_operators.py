@@ -9,6 +9,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators.dedupe import keep_first, keep_first_by_id
 from starmart.operators.graph import connected_components
 from starmart.operators.intervals import dense_asof_table, overlap_pairs
 from starmart.operators.ranking import count_ranked_below, exact_median
@@ -179,6 +180,16 @@ def test_dedupe_keeps_one_row_per_key(spark, data_root, folder):
     assert staged.count() == raw.select("pos_transaction_id").distinct().count()
 
 
+def test_rows_with_an_id_are_sorted_only_after_the_shuffle(spark):
+    ids = ["a", "b", "b", "b", " b", "", "", " ", None, None, None]
+    rows = spark.createDataFrame([(i, n % 4, str(n)) for n, i in enumerate(ids)], "id string, v long, note string").repartition(3)
+    ranking = [F.col("v").desc()]
+    found = keep_first_by_id(rows, "id", ranking)
+    assert sorted(map(str, found.collect())) == sorted(map(str, keep_first(rows, ["id"], ranking).collect()))
+    with_id, without = found._jdf.queryExecution().sparkPlan().toString().split("Union")[1].split("+- Project")[:2]
+    assert "Window" not in with_id and "WindowGroupLimit" in without  # a common missing id stays small
+
+
 def test_overlapping_stays_gather_only_pairs_of_resent_bookings(spark):
     day = lambda d: dt.date(2024, 1, d)
     rows = [("a", 1, 4), ("b", 3, 9), ("b", 2, 9), ("c", 8, 12), ("c", 8, 12), ("d", 20, 21)]  # b was sent again
